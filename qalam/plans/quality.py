@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from qalam.functions import patterns as P
 from qalam.functions.text import is_blank, utc_date, word_count
-from qalam.operators.snapshot import complete_pairs, distinct_revisions
+from qalam.operators import snapshot
+from qalam.operators.snapshot import distinct_revisions
 from qalam.plans.base import current
 from qalam.sources.tables import annotators, caption_pairs, collections, images
 
@@ -20,9 +21,9 @@ def current_captions(spark: SparkSession, base_dir: str) -> DataFrame:
     return current(spark, base_dir, *CURRENT_COLUMNS).select(*CURRENT_COLUMNS)
 
 
-def complete_pairs_table(spark: SparkSession, base_dir: str) -> DataFrame:
+def complete_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current pairs with both captions present (blank ones included), captions unchanged."""
-    return complete_pairs(current(spark, base_dir, "caption_en", "caption_ar")).select(
+    return snapshot.complete_pairs(current(spark, base_dir, "caption_en", "caption_ar")).select(
         "pair_id", "caption_en", "caption_ar")
 
 
@@ -98,7 +99,7 @@ def images_below_caption_target(spark: SparkSession, base_dir: str) -> DataFrame
     targets = F.broadcast(collections(spark, base_dir).filter(F.col("captions_per_image").isNotNull())
                           .select("collection_id", F.col("captions_per_image").alias("target")))
     imgs = images(spark, base_dir).select("image_id", "collection_id").join(targets, "collection_id")
-    done = (complete_pairs(current(spark, base_dir, "image_id", "caption_en", "caption_ar"))
+    done = (snapshot.complete_pairs(current(spark, base_dir, "image_id", "caption_en", "caption_ar"))
             .groupBy("image_id").agg(F.count(F.lit(1)).alias("complete_pairs")))
     return (
         imgs.join(done, "image_id", "left")
