@@ -24,6 +24,24 @@ from qalam.sources.tables import collections, export_lines
 
 _TOP = ["lang", "word", "frequency", "rank"]
 
+# The analyses this module offers, by name.
+ANALYSES = (
+    "keywords_raw",
+    "keywords_raw_export",
+    "keywords_clean",
+    "keywords_clean_min_length",
+    "keywords_clean_lines",
+    "keywords_by_collection",
+    "keywords_by_month",
+    "keyword_month_over_month",
+    "keyword_share_by_translation",
+    "keyword_document_frequency",
+    "vocabulary_growth",
+    "stopword_share",
+    "distinctive_terms_by_collection",
+    "bilingual_cooccurrence",
+)
+
 
 def raw_keyword_frequencies(captions: DataFrame) -> DataFrame:
     """(lang, word, frequency) of raw space tokens minus the case-sensitive long stop lists."""

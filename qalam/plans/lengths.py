@@ -12,6 +12,19 @@ from qalam.sources.tables import collections
 
 _MEANS = ["avg_length_en", "avg_length_ar"]
 
+# The analyses this module offers, by name.
+ANALYSES = (
+    "mean_length_space",
+    "mean_length_whitespace",
+    "caption_token_counts",
+    "caption_length_histogram",
+    "caption_length_stats",
+    "caption_length_by_collection",
+    "mean_length_by_translation",
+    "mean_length_by_month",
+    "length_ratio_outliers",
+)
+
 
 def mean_length_space(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean number of single-space pieces per caption and language over complete pairs."""

@@ -15,6 +15,21 @@ from qalam.sources.tables import annotators, caption_pairs, collections, images
 CURRENT_COLUMNS = ["pair_id", "revision", "image_id", "collection_id", "annotator_id", "caption_en",
                    "caption_ar", "translation", "created_at", "ingested_at"]
 
+# The analyses this module offers, by name.
+ANALYSES = (
+    "current_captions",
+    "complete_pairs",
+    "clean_captions",
+    "missing_caption_report",
+    "caption_validation",
+    "orphan_captions",
+    "captions_per_image",
+    "images_below_caption_target",
+    "annotator_caption_stats",
+    "late_arrivals",
+    "script_mix_report",
+)
+
 
 def current_captions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Snapshot of the store: the highest revision of every pair, copies removed, all columns unchanged."""

@@ -24,6 +24,20 @@ from qalam.plans.base import complete
 VOCABULARY_SIZE = 1000
 SAMPLE_SIZE = 10
 
+# The analyses this module offers, by name.
+ANALYSES = (
+    "lexical_sophistication",
+    "tfidf_vocabulary",
+    "caption_tfidf_weights",
+    "lexical_sophistication_by_collection",
+    "document_tfidf",
+    "document_tfidf_sample",
+    "document_tfidf_dense_sample",
+    "tfidf_matrix_cells",
+    "vocabulary_index",
+    "caption_top_terms",
+)
+
 
 def fitted_vocabulary(docs: DataFrame, size: int = VOCABULARY_SIZE, group_cols=()) -> DataFrame:
     """(group..., lang, term, term_index, corpus_freq, doc_freq, n, idf) of the corpus-level model."""
