@@ -29,7 +29,7 @@ def clean_text(c: Column | str) -> Column:
     ``'A  b '`` becomes ``'a  b'``. Cleaning twice changes nothing. NULL stays NULL.
     """
     c = _col(c)
-    stripped = F.regexp_replace(F.regexp_replace(c, P.DELETABLE, ""), P.OUTER_WS, "")
+    stripped = F.btrim(F.regexp_replace(c, P.DELETABLE, ""), F.lit(P.WS_CHARS))
     return F.lower(stripped)
 
 

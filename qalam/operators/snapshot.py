@@ -16,12 +16,14 @@ LANG_COLUMNS = (("en", "caption_en"), ("ar", "caption_ar"))
 def current_captions(pairs: DataFrame) -> DataFrame:
     """Latest revision of every pair.
 
-    One shuffle on ``pair_id`` (near-unique, so no hot key); ``row_number() = 1``
-    lets Spark cut each pair to one row inside the sort, and columns that later
-    steps do not use are pruned before the shuffle.
+    One hash shuffle on ``pair_id`` (near-unique, so no hot key), then a sort inside
+    each reduce partition. Hash-partitioning first keeps Spark from adding a
+    map-side sort of every row just to drop the few superseded revisions early.
+    Columns that later steps do not use are pruned before the shuffle.
     """
     latest = Window.partitionBy("pair_id").orderBy(F.col("revision").desc())
-    return pairs.withColumn("_latest", F.row_number().over(latest)).filter("_latest = 1").drop("_latest")
+    return (pairs.repartition("pair_id").withColumn("_latest", F.row_number().over(latest))
+            .filter("_latest = 1").drop("_latest"))
 
 
 def distinct_revisions(pairs: DataFrame) -> DataFrame:
