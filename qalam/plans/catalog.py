@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from qalam.plans import exports, keywords, lengths, quality, tfidf
+from qalam.plans import exports, keywords, lengths, quality, sketches, tfidf, tokens
 
-_MODULES = (quality, keywords, lengths, tfidf, exports)
+_MODULES = (quality, keywords, lengths, tfidf, exports, tokens, sketches)
 
 
 def analyses() -> dict:
