@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from qalam.plans import exports, keywords, lengths, quality, sketches, tfidf, tokens
+from qalam.plans import exports, keywords, lengths, quality, similarity, sketches, tfidf, tokens
 
-_MODULES = (quality, keywords, lengths, tfidf, exports, tokens, sketches)
+_MODULES = (quality, keywords, lengths, tfidf, exports, tokens, sketches, similarity)
 
 
 def analyses() -> dict:

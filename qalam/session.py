@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins and coalesces or
 # splits shuffle partitions at run time; UTC keeps calendar days and months stable.
+# Text stages (regular expressions over captions) cost far more CPU per byte than
+# typical relational stages, so shuffle partitions aim at 16 MB rather than 64 MB.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
