@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from qalam.plans import exports, keywords, lengths, quality, similarity, sketches, tfidf, tokens
+from qalam.plans import exports, keywords, lengths, quality, similarity, sketches, streams, tfidf, tokens
 
-_MODULES = (quality, keywords, lengths, tfidf, exports, tokens, sketches, similarity)
+_MODULES = (quality, keywords, lengths, tfidf, exports, tokens, sketches, similarity, streams)
 
 
 def analyses() -> dict:

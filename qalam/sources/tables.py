@@ -7,6 +7,7 @@ into the Parquet scan, so selecting two columns reads only those two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 CAPTION_PAIRS = "caption_pairs"
 CAPTION_EXPORT_LINES = "caption_export_lines"
@@ -14,6 +15,20 @@ IMAGES = "images"
 ANNOTATORS = "annotators"
 COLLECTIONS = "collections"
 
+# Columns of caption_pairs, for readers that cannot infer them (streams over empty folders).
+CAPTION_PAIRS_SCHEMA = StructType([
+    StructField("pair_id", LongType()),
+    StructField("revision", IntegerType()),
+    StructField("image_id", LongType()),
+    StructField("collection_id", IntegerType()),
+    StructField("annotator_id", LongType()),
+    StructField("caption_en", StringType()),
+    StructField("caption_ar", StringType()),
+    StructField("translation", StringType()),
+    StructField("created_at", TimestampType()),
+    StructField("ingested_at", TimestampType()),
+])
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
