@@ -39,7 +39,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def caption_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per delivered caption revision (copies included)."""
+    """One row per delivered caption revision (copies included).
+
+    ``base_dir`` is a folder holding the Parquet tables, or the path of a caption
+    table in CSV (``.csv``), read with a header and inferred types.
+    """
+    if base_dir.lower().endswith(".csv"):
+        from qalam.sources.csv import read_caption_csv
+
+        return read_caption_csv(spark, base_dir)
     return read_table(spark, base_dir, CAPTION_PAIRS)
 
 
