@@ -45,7 +45,7 @@ def test_tokenizers_and_cleaning(spark):
             assert row[6] == len(case[1]) and row[7] == len(case[3])
 
 
-# Python's own Unicode whitespace split and word-character runs, as the brute-force reference.
+# Python's own Unicode whitespace split and word-character runs, as the brute-force answer.
 def py_words(text: str) -> list[str]:
     return text.split()
 
