@@ -13,6 +13,7 @@ from qalam.operators.tfidf import (
     document_weights,
     lower_terms,
     matrix_mean,
+    shared_term_frequency,
     term_frequency,
     term_stats,
     top_vocabulary,
@@ -62,8 +63,8 @@ def tfidf_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
 def caption_tfidf_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per caption and vocabulary term present: tf and the unnormalised weight tf * idf."""
     docs = complete(spark, base_dir)
-    tf = term_frequency(lower_terms(docs))
-    vocab = fitted_vocabulary(docs).select("lang", "term", "idf")
+    tf = shared_term_frequency(lower_terms(docs))
+    vocab = with_idf(top_vocabulary(term_stats(tf), VOCABULARY_SIZE), doc_counts(docs)).select("lang", "term", "idf")
     # At most VOCABULARY_SIZE terms per language: a bounded broadcast.
     return tf.join(F.broadcast(vocab), ["lang", "term"]).select(
         "pair_id", "lang", "term", "tf", (F.col("tf") * F.col("idf")).alias("weight"))
