@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qalam.functions import patterns as P
@@ -28,6 +28,7 @@ ANALYSES = (
     "annotator_caption_stats",
     "late_arrivals",
     "script_mix_report",
+    "revision_changes",
 )
 
 
@@ -162,3 +163,39 @@ def script_mix_report(spark: SparkSession, base_dir: str) -> DataFrame:
               .when(latin == 0, "arabic").otherwise("mixed"))
     return long.groupBy(F.col("lang").alias("source_column"), script.alias("script")).agg(
         F.count(F.lit(1)).alias("captions"))
+
+
+def _comparable(text):
+    """Text with whitespace runs collapsed to one space, trimmed and lower-cased."""
+    collapsed = F.regexp_replace(F.btrim(text, F.lit(P.WS_CHARS)), "[" + P.WS_CLASS + "]++", " ")
+    return F.lower(collapsed)
+
+
+def revision_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each revision after the first did to each caption, compared with the revision before it.
+
+    ``change`` is 'unchanged', 'blanked' (had words, now NULL or blank), 'filled' (was
+    NULL or blank, now has words), 'spacing_or_case' (same words once whitespace runs
+    and case are ignored) or 'rewritten'. The window per pair holds only its
+    revisions, a handful of rows.
+    """
+    from qalam.operators.snapshot import captions_long
+
+    revs = distinct_revisions(caption_pairs(spark, base_dir).select("pair_id", "revision", "caption_en", "caption_ar"))
+    long = captions_long(revs, ["pair_id", "revision"], drop_null=False)
+    before = Window.partitionBy("pair_id", "lang").orderBy("revision")
+    paired = long.withColumn("_prev", F.lag("text").over(before)).withColumn(
+        "_first", F.row_number().over(before) == 1).filter(~F.col("_first"))
+    def has_words(c):
+        return F.coalesce(c.isNotNull() & ~is_blank(c), F.lit(False))
+
+    now, prev = F.col("text"), F.col("_prev")
+    change = (
+        F.when(now.eqNullSafe(prev), "unchanged")
+        .when(has_words(prev) & ~has_words(now), "blanked")
+        .when(~has_words(prev) & has_words(now), "filled")
+        .when(~has_words(prev) & ~has_words(now), "unchanged")
+        .when(_comparable(now) == _comparable(prev), "spacing_or_case")
+        .otherwise("rewritten")
+    )
+    return paired.select("pair_id", "revision", "lang", change.alias("change"))
