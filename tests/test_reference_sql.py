@@ -8,7 +8,9 @@ from qalam.plans import reference_sql, reference_sql_names
 from qalam.plans.catalog import analyses
 from tests.helpers import duckdb_rows, rows_of
 
-NAMES = reference_sql_names()
+# All-pairs reference statements are compared on the smallest tables only.
+SMALL_ONLY = {"similar_captions_topk"}
+NAMES = [n for n in reference_sql_names() if n not in SMALL_ONLY]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -21,5 +23,14 @@ def test_matches_reference_sql(spark, data_dir, folder, name):
     assert rows_of(df) == expected
 
 
+@pytest.mark.parametrize("name", sorted(SMALL_ONLY))
+def test_matches_reference_sql_on_small_tables(spark, data_dir, name):
+    base = data_dir / "sf0.001"
+    df = analyses()[name](spark, str(base))
+    columns, expected = duckdb_rows(base, reference_sql(name))
+    assert df.columns == columns
+    assert rows_of(df) == expected
+
+
 def test_every_reference_sql_has_an_analysis():
-    assert set(NAMES) <= set(analyses())
+    assert set(reference_sql_names()) <= set(analyses())
