@@ -22,11 +22,28 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip_punctuation(c: Column | str) -> Column:
+    """Delete every character that is not a letter, number, underscore or whitespace ('a,b' -> 'ab')."""
+    return F.regexp_replace(_col(c), r"[^\p{L}\p{N}_" + P.WS_CLASS + r"]+", "")
+
+
+def strip_digits(c: Column | str) -> Column:
+    """Delete decimal digits of any script (Arabic-Indic included)."""
+    return F.regexp_replace(_col(c), r"\p{Nd}+", "")
+
+
+def trim_lower(c: Column | str) -> Column:
+    """Strip Unicode whitespace at both ends, then lower-case."""
+    return F.lower(F.btrim(_col(c), F.lit(P.WS_CHARS)))
+
+
 def clean_text(c: Column | str) -> Column:
     """Delete punctuation, decimal digits, symbols and marks; trim Unicode whitespace; lower-case.
 
     Inner whitespace is kept as it was, so ``'a,b'`` becomes ``'ab'`` and
     ``'A  b '`` becomes ``'a  b'``. Cleaning twice changes nothing. NULL stays NULL.
+    Equal to ``trim_lower(strip_digits(strip_punctuation(c)))``, done with one
+    regular expression: the deleted set is exactly what those two steps delete.
     """
     c = _col(c)
     stripped = F.btrim(F.regexp_replace(c, P.DELETABLE, ""), F.lit(P.WS_CHARS))
@@ -93,3 +110,13 @@ def utc_date(ts: Column | str) -> Column:
 def utc_month(ts: Column | str) -> Column:
     """First day of the UTC calendar month of a timestamp."""
     return F.trunc(utc_date(ts), "month")
+
+
+def round_weights(weights: Column | str, digits: int = 6) -> Column:
+    """Round every element of an array of doubles, halves to even."""
+    return F.transform(_col(weights), lambda x: F.bround(x, digits))
+
+
+def weights_to_text(weights: Column | str, digits: int = 6) -> Column:
+    """Join an array of doubles as fixed-decimal text separated by ', '."""
+    return F.array_join(F.transform(_col(weights), lambda x: F.format_string(f"%.{digits}f", x)), ", ")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qalam.functions.text import round_weights, weights_to_text
 from qalam.operators.ordering import ordinal_rank, top_k
 from qalam.operators.snapshot import captions_long, pivot_langs
 from qalam.operators.tfidf import (
@@ -103,9 +104,9 @@ def _sample_vectors(spark: SparkSession, base_dir: str):
 def document_tfidf_dense_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each sampled pair and language with its caption, dense weights (6 decimals) and their text form."""
     vectors, _ = _sample_vectors(spark, base_dir)
-    rounded = F.transform("weights", lambda x: F.bround(x, 6))
-    text = F.array_join(F.transform(rounded, lambda x: F.format_string("%.6f", x)), ", ")
-    return vectors.select("pair_id", "lang", "caption", rounded.alias("weights"), text.alias("weights_text"))
+    rounded = round_weights("weights")
+    return vectors.select("pair_id", "lang", "caption", rounded.alias("weights"),
+                          weights_to_text(rounded).alias("weights_text"))
 
 
 def tfidf_matrix_cells(spark: SparkSession, base_dir: str) -> DataFrame:

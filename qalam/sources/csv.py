@@ -38,6 +38,21 @@ def read_caption_csv(spark: SparkSession, path: str) -> DataFrame:
     return df
 
 
+def read_csv_standard(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """CSV files in the common spreadsheet dialect: doubled quotes, quoted line breaks, NA markers as NULL.
+
+    Every column is read as text; a field equal to a missing-value marker (``NA``,
+    ``N/A``, ``null``, empty and the rest of ``NA_MARKERS``) becomes NULL. A file read
+    with ``multi_line`` is not split between tasks, so turn it off for files known to
+    hold no quoted line breaks.
+    """
+    from qalam.sources.export import NA_MARKERS
+
+    df = (spark.read.option("header", "true").option("quote", '"').option("escape", '"')
+          .option("multiLine", str(multi_line).lower()).option("inferSchema", "false").csv(path))
+    return df.select(*[F.when(~F.col(c).isin(*NA_MARKERS), F.col(c)).alias(c) for c in df.columns])
+
+
 def write_csv_lossless(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as CSV with a header so that ``read_csv_lossless`` returns exactly the same rows.
 

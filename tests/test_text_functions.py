@@ -84,3 +84,24 @@ def test_word_tokenizer_matches_python(spark, texts):
     rows = df.select(tokenize_words("text").alias("t")).collect()
     for text, row in zip(texts, rows):
         assert row["t"] == py_terms(text)
+
+
+def py_clean(text: str) -> str:
+    # Python's Unicode-aware word, whitespace and digit classes, step by step.
+    text = re.sub(r"[^\w\s]", "", text)
+    text = re.sub(r"\d+", "", text)
+    return text.strip().lower()
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.text(alphabet=st.sampled_from(list("aZ é_1٢٣,.!كَلب\t\n\xa0 ـ😀½Ⅻ")), max_size=14),
+                min_size=1, max_size=8))
+def test_cleaning_matches_python_steps(spark, texts):
+    from qalam.functions.text import strip_digits, strip_punctuation, trim_lower
+
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    rows = df.select(clean_text("text").alias("c"),
+                     trim_lower(strip_digits(strip_punctuation("text"))).alias("steps")).collect()
+    for text, row in zip(texts, rows):
+        assert row["c"] == py_clean(text)
+        assert row["steps"] == row["c"]
