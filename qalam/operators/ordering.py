@@ -28,6 +28,22 @@ def top_k(df: DataFrame, partition_cols, order_cols, k: int, rank_col: str = "ra
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
+def slice_in_order(df: DataFrame, group_cols: list[str], order_cols: list[Column]) -> DataFrame:
+    """Rows range-partitioned and sorted by (group, order), numbered within their slice, materialised.
+
+    Adds ``_seq`` (increasing in order within a slice) and ``_slice`` (the slice index,
+    slices ascending in order). The result is pinned so every later pass sees the same
+    rows in the same slices.
+    """
+    keys = [F.col(c) for c in group_cols]
+    ordered = (
+        df.repartitionByRange(*keys, *order_cols)
+        .sortWithinPartitions(*keys, *order_cols)
+        .withColumn("_seq", F.monotonically_increasing_id())
+    )
+    return pin(ordered).withColumn("_slice", F.shiftright("_seq", _SLICE_BITS))
+
+
 def running_total(df: DataFrame, group_cols: list[str], order_cols: list[Column], value: Column,
                   out: str) -> DataFrame:
     """Add ``out`` = sum of ``value`` over the rows of the group up to and including this one.
@@ -37,14 +53,7 @@ def running_total(df: DataFrame, group_cols: list[str], order_cols: list[Column]
     most (slices + groups) rows.
     """
     keys = list(group_cols)
-    ordered = (
-        df.withColumn("_value", value)
-        .repartitionByRange(*[F.col(c) for c in keys], *order_cols)
-        .sortWithinPartitions(*[F.col(c) for c in keys], *order_cols)
-        .withColumn("_seq", F.monotonically_increasing_id())
-    )
-    # The slice a row lands in must be the same for both passes below.
-    ordered = pin(ordered).withColumn("_slice", F.shiftright("_seq", _SLICE_BITS))
+    ordered = slice_in_order(df.withColumn("_value", value), keys, order_cols)
     slice_keys = keys + ["_slice"]
     slices = ordered.groupBy(*slice_keys).agg(F.sum("_value").alias("_slice_sum"))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -6,10 +6,10 @@ The parse runs as Spark jobs, never as one task per file:
 
 1. A line starts a record when the number of double quotes before it in its file
    is even (doubled quotes inside a field count twice, so only open fields flip
-   the parity). That count is an exact running sum in line order, computed over
-   range slices so that one very large file is spread over many tasks.
-2. A second running sum over record starts numbers the records; the lines of one
-   record (bounded by the record's own size) are grouped and joined by line feeds.
+   the parity). Lines are range-sliced in file order, so one very large file is
+   spread over many tasks, and records are numbered in one pass over the slices.
+2. The lines of one record (bounded by the record's own size) are grouped and
+   joined by line feeds.
 3. ``from_csv`` splits each record into fields inside the JVM; a record whose field
    count is not four is flagged by the parser's corrupt-record column.
 
@@ -20,10 +20,10 @@ breaks, missing-value markers as NULL) and Spark's default reader dialect
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from qalam.operators.ordering import running_total
+from qalam.operators.ordering import slice_in_order
 
 HEADER = ("pair_id", "image_id", "caption_en", "caption_ar")
 
@@ -54,17 +54,41 @@ def normalise_lines(lines: DataFrame) -> DataFrame:
     return lines.select("file_id", "line_no", value.alias("value"))
 
 
+def number_records(lines: DataFrame) -> DataFrame:
+    """Add ``_record``: the running number of the CSV record each line belongs to, per file.
+
+    A line starts a record when the quotes before it in its file are even. Lines are
+    range-sliced once; inside a slice the running record count is computed for both
+    possible quote parities on entry, and a small table with one row per slice, in
+    order, tells each slice its real entry parity and the records before it.
+    """
+    quotes = (F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))).cast("long")
+    sliced = slice_in_order(lines.withColumn("_q", quotes), ["file_id"], [F.col("line_no").asc()])
+    local = Window.partitionBy("file_id", "_slice").orderBy("_seq")
+    upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sliced = sliced.withColumn(
+        "_q_before", F.coalesce(F.sum("_q").over(local.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    even = (F.col("_q_before") % 2) == 0
+    sliced = (sliced.withColumn("_starts_even", F.sum(even.cast("long")).over(upto))
+              .withColumn("_starts_odd", F.sum((~even).cast("long")).over(upto)))
+    slices = sliced.groupBy("file_id", "_slice").agg(
+        F.sum("_q").alias("_slice_q"), F.max("_starts_even").alias("_n_even"), F.max("_starts_odd").alias("_n_odd"))
+    earlier = Window.partitionBy("file_id").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.withColumn("_entry_odd", (F.coalesce(F.sum("_slice_q").over(earlier), F.lit(0)) % 2) == 1)
+    slices = slices.withColumn("_n", F.when(F.col("_entry_odd"), F.col("_n_odd")).otherwise(F.col("_n_even")))
+    slices = slices.withColumn("_records_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    joined = sliced.join(slices.select("file_id", "_slice", "_entry_odd", "_records_before"), ["file_id", "_slice"])
+    local_count = F.when(F.col("_entry_odd"), F.col("_starts_odd")).otherwise(F.col("_starts_even"))
+    return joined.select("file_id", "line_no", "value",
+                         (F.col("_records_before") + local_count).alias("_record"))
+
+
 def assemble_records(lines: DataFrame) -> DataFrame:
     """(file_id, line_no, text): one row per CSV record, line_no being its first line.
 
     Blank lines outside quoted fields and the header record are not returned.
     """
-    lines = normalise_lines(lines)
-    quotes = (F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))).cast("long")
-    counted = running_total(lines.withColumn("_q", quotes), ["file_id"], [F.col("line_no").asc()],
-                            F.col("_q"), "_q_upto")
-    starts = counted.withColumn("_start", (((F.col("_q_upto") - F.col("_q")) % 2) == 0).cast("long"))
-    numbered = running_total(starts, ["file_id"], [F.col("line_no").asc()], F.col("_start"), "_record")
+    numbered = number_records(normalise_lines(lines))
     records = numbered.groupBy("file_id", "_record").agg(
         F.min("line_no").alias("line_no"),
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "value"))), lambda s: s["value"]),

@@ -109,3 +109,24 @@ def test_standard_and_default_readers_on_files(spark, scratch):
     default = read_caption_csv(spark, str(path)).collect()
     a = [r["a"] for r in default]
     assert "NA" in a and "two\nlines" not in a and len(default) == 7
+
+
+def test_random_multiline_files_over_many_slices(spark):
+    import random
+
+    rng = random.Random(11)
+    files = {}
+    for fid in (21, 22, 23):
+        lines = ["pair_id,image_id,caption_en,caption_ar"]
+        for i in range(1, 300):
+            # made-up captions: some quoted with line breaks, doubled quotes or commas
+            en = rng.choice(["plain", '"a, b"', '"line\none"', '"say ""x""\nand\nmore"', "", '""', "NA"])
+            ar = rng.choice(["كلب", '"قطة\nسجادة"', "N/A"])
+            lines += f"{i},{rng.randint(1, 9)},{en},{ar}".split("\n")
+            if rng.random() < 0.05:
+                lines.append("")
+        files[fid] = lines
+    df = lines_df(spark, files).repartition(24)
+    got = sorted(tuple(r) for r in valid_records(parse_records(df)).collect())
+    expected = brute_force_records([(fid, i + 1, v) for fid, ls in files.items() for i, v in enumerate(ls)])
+    assert got == expected and len(expected) == 3 * 299
