@@ -52,7 +52,15 @@ def caption_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def export_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw lines of the partner's CSV export files: (file_id, line_no, value)."""
+    """Raw lines of the partner's CSV export files: (file_id, line_no, value).
+
+    ``base_dir`` is a folder holding the lines table, or the export files themselves
+    given as a ``.csv`` path or a glob such as ``/landing/exports/*.csv``.
+    """
+    if base_dir.lower().endswith(".csv") or "*" in base_dir:
+        from qalam.sources.text import read_text_lines
+
+        return read_text_lines(spark, base_dir)
     return read_table(spark, base_dir, CAPTION_EXPORT_LINES)
 
 

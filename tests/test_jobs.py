@@ -80,6 +80,10 @@ def test_export_files_parse_like_the_lines_table(spark, data_dir, out):
     assert rows_of(read_back.filter("value <> ''")) == rows_of(lines.filter("value <> ''"))
     jobs.write_export_records(read_back, f"{out}/records", f"{out}/quarantine")
     assert rows_of(spark.read.parquet(f"{out}/records")) == rows_of(exports.export_csv_records(spark, base))
+    # the export analyses also run straight on the files
+    assert rows_of(exports.export_csv_records(spark, f"{files}/*.csv")) == rows_of(exports.export_csv_records(spark, base))
+    assert rows_of(exports.mean_length_whitespace_export(spark, f"{files}/*.csv")) == rows_of(
+        exports.mean_length_whitespace_export(spark, base))
 
 
 def test_caption_csv_input(spark, scratch):
