@@ -6,6 +6,8 @@
     python -m qalam snapshot --input DIR --output PATH
     python -m qalam validate --input DIR --clean PATH --quarantine PATH
     python -m qalam parse-exports --input DIR [--files] --records PATH --quarantine PATH
+    python -m qalam stream JOB --landing DIR --output DIR --checkpoint DIR [--every 1 minute]
+    python -m qalam stream-result JOB --output DIR --to PATH
 
 ``--input`` is a folder holding the Parquet tables, or a caption table in CSV.
 The master and resources come from spark-submit or the environment.
@@ -25,6 +27,18 @@ from qalam.session import build_session
 from qalam.sources.csv import write_csv_lossless
 from qalam.sources.tables import export_lines
 from qalam.sources.text import read_text_lines
+from qalam.streaming import jobs as streaming
+
+# Streaming jobs: (start function, reader) by name. Caption jobs read Parquet files of
+# caption_pairs rows landing in a folder; export-files reads landing CSV files.
+STREAMS = {
+    "current-captions": (streaming.start_current_captions, streaming.read_current_captions),
+    "keywords": (streaming.start_keywords, streaming.read_keywords),
+    "mean-lengths": (streaming.start_mean_lengths, streaming.read_mean_lengths),
+    "keywords-by-day": (streaming.start_keywords_by_day, streaming.read_keywords_by_day),
+    "volume-by-hour": (streaming.start_volume_by_hour, streaming.read_volume_by_hour),
+    "export-files": (streaming.start_export_files, streaming.read_export_records),
+}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -54,9 +68,33 @@ def _parser() -> argparse.ArgumentParser:
     exp.add_argument("--files", action="store_true", help="the input folder holds the CSV files themselves")
     exp.add_argument("--records", required=True)
     exp.add_argument("--quarantine", required=True)
+    st = sub.add_parser("stream", help="run a streaming job over a landing folder")
+    st.add_argument("job", choices=sorted(STREAMS))
+    st.add_argument("--landing", required=True)
+    st.add_argument("--output", required=True)
+    st.add_argument("--checkpoint", required=True)
+    st.add_argument("--every", default=None, help="processing-time trigger such as '1 minute'; "
+                                                 "without it, process what has landed and stop")
+    st.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
+    res = sub.add_parser("stream-result", help="write a streaming job's current result as a table")
+    res.add_argument("job", choices=sorted(STREAMS))
+    res.add_argument("--output", required=True)
+    res.add_argument("--to", required=True)
     return p
 
 
+def _start_stream(spark, args) -> None:
+    start, _ = STREAMS[args.job]
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    if args.job == "export-files":
+        stream = streaming.export_file_stream(spark, args.landing, args.max_files or 1)
+        query = start(stream, f"{args.output}/records", f"{args.output}/quarantine", args.checkpoint, trigger)
+    else:
+        stream = streaming.caption_stream(spark, args.landing, max_files_per_trigger=args.max_files)
+        query = start(stream, args.output, args.checkpoint, trigger)
+    query.awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     if args.command == "list":
@@ -78,6 +116,12 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "validate":
         checked = quality.validation_reasons(current(spark, args.input, *quality.CURRENT_COLUMNS[2:]))
         jobs.write_validation(checked, args.clean, args.quarantine)
+    elif args.command == "stream":
+        _start_stream(spark, args)
+    elif args.command == "stream-result":
+        _, read = STREAMS[args.job]
+        source = f"{args.output}/records" if args.job == "export-files" else args.output
+        read(spark, source).write.mode("overwrite").parquet(args.to)
     elif args.command == "parse-exports":
         lines = read_text_lines(spark, args.input) if args.files else export_lines(spark, args.input)
         jobs.write_export_records(lines, args.records, args.quarantine)
