@@ -3,13 +3,14 @@
     python -m qalam list
     python -m qalam run NAME --input DIR_OR_CSV --output PATH [--format parquet|csv|json] [--mode MODE]
     python -m qalam export-keywords --input DIR_OR_CSV --output DIR [--overwrite]
-    python -m qalam snapshot --input DIR --output PATH
-    python -m qalam validate --input DIR --clean PATH --quarantine PATH
-    python -m qalam parse-exports --input DIR [--files] --records PATH --quarantine PATH
+    python -m qalam snapshot --input DIR --output PATH [--overwrite]
+    python -m qalam validate --input DIR --clean PATH --quarantine PATH [--overwrite]
+    python -m qalam parse-exports --input DIR [--files] --records PATH --quarantine PATH [--overwrite]
     python -m qalam stream JOB --landing DIR --output DIR --checkpoint DIR [--every 1 minute]
     python -m qalam stream-result JOB --output DIR --to PATH
 
 ``--input`` is a folder holding the Parquet tables, or a caption table in CSV.
+Outputs that already exist are an error unless ``--overwrite`` (or ``--mode overwrite``) is given.
 The master and resources come from spark-submit or the environment.
 """
 
@@ -59,15 +60,18 @@ def _parser() -> argparse.ArgumentParser:
     snap = sub.add_parser("snapshot", help="write the current snapshot keyed by pair_id")
     snap.add_argument("--input", required=True)
     snap.add_argument("--output", required=True)
+    snap.add_argument("--overwrite", action="store_true")
     val = sub.add_parser("validate", help="split current pairs into clean and quarantined tables")
     val.add_argument("--input", required=True)
     val.add_argument("--clean", required=True)
     val.add_argument("--quarantine", required=True)
+    val.add_argument("--overwrite", action="store_true")
     exp = sub.add_parser("parse-exports", help="parse partner CSV export files")
     exp.add_argument("--input", required=True, help="folder of tables, or of CSV files with --files")
     exp.add_argument("--files", action="store_true", help="the input folder holds the CSV files themselves")
     exp.add_argument("--records", required=True)
     exp.add_argument("--quarantine", required=True)
+    exp.add_argument("--overwrite", action="store_true")
     st = sub.add_parser("stream", help="run a streaming job over a landing folder")
     st.add_argument("job", choices=sorted(STREAMS))
     st.add_argument("--landing", required=True)
@@ -83,6 +87,10 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def _mode(args) -> str:
+    return "overwrite" if args.overwrite else "errorifexists"
+
+
 def _start_stream(spark, args) -> None:
     start, _ = STREAMS[args.job]
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
@@ -112,19 +120,19 @@ def main(argv: list[str] | None = None) -> int:
         jobs.export_keyword_tables(ranked, args.output, overwrite=args.overwrite)
         ranked.filter("rank <= 10").orderBy("lang", "rank").show(20, truncate=False)
     elif args.command == "snapshot":
-        jobs.write_snapshot(quality.current_captions(spark, args.input), args.output)
+        jobs.write_snapshot(quality.current_captions(spark, args.input), args.output, mode=_mode(args))
     elif args.command == "validate":
         checked = quality.validation_reasons(current(spark, args.input, *quality.CURRENT_COLUMNS[2:]))
-        jobs.write_validation(checked, args.clean, args.quarantine)
+        jobs.write_validation(checked, args.clean, args.quarantine, mode=_mode(args))
     elif args.command == "stream":
         _start_stream(spark, args)
     elif args.command == "stream-result":
         _, read = STREAMS[args.job]
         source = f"{args.output}/records" if args.job == "export-files" else args.output
-        read(spark, source).write.mode("overwrite").parquet(args.to)
+        read(spark, source).write.parquet(args.to)
     elif args.command == "parse-exports":
         lines = read_text_lines(spark, args.input) if args.files else export_lines(spark, args.input)
-        jobs.write_export_records(lines, args.records, args.quarantine)
+        jobs.write_export_records(lines, args.records, args.quarantine, mode=_mode(args))
     return 0
 
 

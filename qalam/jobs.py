@@ -12,17 +12,18 @@ from qalam.sources.export import malformed_records, parse_records, valid_records
 KEYWORD_TABLE_SCHEMA = "word STRING, frequency BIGINT, rank INT"
 
 
-def write_snapshot(current: DataFrame, path: str, files: int | None = None) -> None:
+def write_snapshot(current: DataFrame, path: str, files: int | None = None, mode: str = "errorifexists") -> None:
     """Write the current snapshot keyed by pair_id: hash-partitioned files, each sorted by pair_id.
 
-    The content depends only on the input rows, so rerunning on the same input
-    leaves the table unchanged.
+    The content depends only on the input rows, so rerunning on the same input with
+    ``mode="overwrite"`` leaves the table unchanged. By default an existing table is
+    an error rather than replaced.
     """
     spread = current.repartition(files, "pair_id") if files else current.repartition("pair_id")
-    spread.sortWithinPartitions("pair_id").write.mode("overwrite").parquet(path)
+    spread.sortWithinPartitions("pair_id").write.mode(mode).parquet(path)
 
 
-def write_validation(checked: DataFrame, clean_path: str, quarantine_path: str, mode: str = "overwrite") -> None:
+def write_validation(checked: DataFrame, clean_path: str, quarantine_path: str, mode: str = "errorifexists") -> None:
     """Split validated pairs: rows without a reason to ``clean_path``, the others with their reasons to quarantine."""
     checked = checked.persist()
     checked.filter(F.size("reasons") == 0).drop("reasons").write.mode(mode).parquet(clean_path)
@@ -48,7 +49,8 @@ def read_keyword_table(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv_lossless(spark, folder, KEYWORD_TABLE_SCHEMA)
 
 
-def write_export_records(lines: DataFrame, records_path: str, quarantine_path: str, mode: str = "overwrite") -> None:
+def write_export_records(lines: DataFrame, records_path: str, quarantine_path: str,
+                         mode: str = "errorifexists") -> None:
     """Parse export lines; typed records to ``records_path``, malformed ones (file, first line, text) to quarantine."""
     parsed = parse_records(lines).persist()
     valid_records(parsed).write.mode(mode).parquet(records_path)

@@ -49,7 +49,9 @@ def test_snapshot_rerun_leaves_table_unchanged(spark, data_dir, out):
     base = str(data_dir / "odd")
     jobs.write_snapshot(quality.current_captions(spark, base), out)
     first = rows_of(spark.read.parquet(out))
-    jobs.write_snapshot(quality.current_captions(spark, base), out)
+    with pytest.raises(AnalysisException):
+        jobs.write_snapshot(quality.current_captions(spark, base), out)
+    jobs.write_snapshot(quality.current_captions(spark, base), out, mode="overwrite")
     assert rows_of(spark.read.parquet(out)) == first
     assert len(first) == spark.read.parquet(f"{base}/caption_pairs.parquet").select("pair_id").distinct().count()
 
