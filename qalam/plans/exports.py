@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalam.functions.text import clean_text, space_count, word_count
+from qalam.operators.evaluate import evaluate_once
 from qalam.operators.tfidf import (
     doc_counts,
     l2_normalize,
@@ -60,11 +61,11 @@ def mean_length_whitespace_export(spark: SparkSession, base_dir: str) -> DataFra
 
 def export_store_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export records whose cleaned English and Arabic captions both equal those of a current store pair."""
-    records = export_csv_records(spark, base_dir).select(
-        *_RECORD_KEY, F.col("pair_id").alias("export_pair_id"),
-        clean_text("caption_en").alias("_en"), clean_text("caption_ar").alias("_ar"))
-    store = current(spark, base_dir, "caption_en", "caption_ar").select(
-        "pair_id", clean_text("caption_en").alias("_en"), clean_text("caption_ar").alias("_ar"))
+    records = evaluate_once(export_csv_records(spark, base_dir).withColumnRenamed("pair_id", "export_pair_id"),
+                            [*_RECORD_KEY, "export_pair_id"],
+                            _en=clean_text("caption_en"), _ar=clean_text("caption_ar"))
+    store = evaluate_once(current(spark, base_dir, "caption_en", "caption_ar"), ["pair_id"],
+                          _en=clean_text("caption_en"), _ar=clean_text("caption_ar"))
     both = F.col("_en").isNotNull() & F.col("_ar").isNotNull()
     return records.filter(both).join(store.filter(both), ["_en", "_ar"]).select(
         *_RECORD_KEY, "export_pair_id", "pair_id")

@@ -18,6 +18,7 @@ from qalam.operators.keywords import (
     word_frequency,
     word_script,
 )
+from qalam.operators.evaluate import evaluate_once
 from qalam.operators.ordering import ordinal_rank
 from qalam.plans.base import complete, current
 from qalam.sources.tables import collections, export_lines
@@ -81,7 +82,7 @@ def keywords_clean_min_length(spark: SparkSession, base_dir: str) -> DataFrame:
 def clean_line_keywords(lines: DataFrame, value: str = "value") -> DataFrame:
     """(lang, word, frequency) over raw text lines, language taken from each word's first character."""
     words = lines.select(F.explode(tokenize_whitespace(clean_text(value))).alias("word"))
-    words = words.withColumn("lang", word_script(F.col("word"))).filter(F.col("lang").isNotNull())
+    words = evaluate_once(words, ["word"], lang=word_script(F.col("word"))).filter(F.col("lang").isNotNull())
     return word_frequency(drop_stop_words(words, CLEAN_STOP_LISTS))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qalam.functions.text import space_count, utc_month, word_count
+from qalam.operators.evaluate import evaluate_once
 from qalam.operators.lengths import lengths_long, mean_lengths
 from qalam.plans.base import complete, current
 from qalam.sources.tables import collections
@@ -105,8 +106,8 @@ def mean_length_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def length_ratio_outliers(spark: SparkSession, base_dir: str, low: float = 0.25, high: float = 4.0) -> DataFrame:
     """Complete pairs whose Arabic-to-English word-count ratio is below ``low`` or above ``high``."""
-    df = complete(spark, base_dir).select(
-        "pair_id", word_count("caption_en").alias("en_words"), word_count("caption_ar").alias("ar_words"))
+    df = evaluate_once(complete(spark, base_dir), ["pair_id"],
+                       en_words=word_count("caption_en"), ar_words=word_count("caption_ar"))
     df = df.filter((F.col("en_words") >= 1) & (F.col("ar_words") >= 1))
     df = df.withColumn("ratio", F.col("ar_words") / F.col("en_words"))
     return df.filter((F.col("ratio") < low) | (F.col("ratio") > high))

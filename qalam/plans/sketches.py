@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalam.functions.text import clean_text
+from qalam.operators.evaluate import evaluate_once
 from qalam.operators.keywords import clean_keywords, clean_words
 from qalam.operators.lengths import lengths_long
 from qalam.operators.ordering import top_k
@@ -47,7 +48,7 @@ def vocabulary_size_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 def distinct_captions_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact caption counts and estimated distinct cleaned texts per collection and language."""
     long = captions_long(current(spark, base_dir, "caption_en", "caption_ar", "collection_id"), ["collection_id"])
-    cleaned = long.select("collection_id", "lang", clean_text("text").alias("t")).filter(F.col("t") != "")
+    cleaned = evaluate_once(long, ["collection_id", "lang"], t=clean_text("text")).filter(F.col("t") != "")
     agg = cleaned.groupBy("collection_id", "lang").agg(
         F.count(F.lit(1)).alias("captions"), F.hll_sketch_estimate(F.hll_sketch_agg("t", HLL_LG_BUCKETS)).alias("_est"))
     return agg.select("collection_id", "lang", "captions",

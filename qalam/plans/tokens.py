@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalam.functions.text import clean_text, tokenize_lower, tokenize_space, tokenize_whitespace, tokenize_words
+from qalam.operators.evaluate import evaluate_once
 from qalam.operators.keywords import clean_words
 from qalam.operators.snapshot import captions_long
 from qalam.plans.base import current
@@ -56,7 +57,7 @@ def vocabulary_size(spark: SparkSession, base_dir: str) -> DataFrame:
 def duplicate_captions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned caption texts shared by two or more current pairs, per language."""
     long = captions_long(current(spark, base_dir, "caption_en", "caption_ar"), ["pair_id"])
-    cleaned = long.select("pair_id", "lang", clean_text("text").alias("clean_text")).filter(F.col("clean_text") != "")
+    cleaned = evaluate_once(long, ["pair_id", "lang"], clean_text=clean_text("text")).filter(F.col("clean_text") != "")
     groups = cleaned.groupBy("lang", "clean_text").agg(
         F.count(F.lit(1)).alias("pairs"), F.min("pair_id").alias("first_pair_id"))
     return groups.filter(F.col("pairs") >= 2)

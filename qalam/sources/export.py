@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from qalam.operators.evaluate import evaluate_once
 from qalam.operators.ordering import slice_in_order
 
 HEADER = ("pair_id", "image_id", "caption_en", "caption_ar")
@@ -51,7 +52,7 @@ def normalise_lines(lines: DataFrame) -> DataFrame:
     """Drop the carriage return before each line end and a byte-order mark opening a file."""
     value = F.regexp_replace("value", r"\r\z", "")
     value = F.when(F.col("line_no") == 1, F.regexp_replace(value, "^\ufeff", "")).otherwise(value)
-    return lines.select("file_id", "line_no", value.alias("value"))
+    return evaluate_once(lines, ["file_id", "line_no"], value=value)
 
 
 def number_records(lines: DataFrame) -> DataFrame:
@@ -113,7 +114,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
     ``ids_ok`` (both ids decimal integers that fit in 64 bits).
     """
     records = assemble_records(lines)
-    parsed = records.withColumn("_p", _split(F.col("text"), STANDARD_OPTIONS))
+    parsed = evaluate_once(records, ["file_id", "line_no", "text"], _p=_split(F.col("text"), STANDARD_OPTIONS))
     fields = {name: _na_to_null(F.col(f"_p._f{i}")) for i, name in enumerate(HEADER)}
     out = parsed.select("file_id", "line_no", "text", *[c.alias(n) for n, c in fields.items()],
                         F.col("_p._corrupt").isNull().alias("fields_ok"))
@@ -146,5 +147,5 @@ def parse_lines_default(lines: DataFrame) -> DataFrame:
     as inference over such lines yields.
     """
     lines = normalise_lines(lines).filter((F.col("line_no") > 1) & (F.col("value") != ""))
-    parsed = lines.withColumn("_p", _split(F.col("value"), DEFAULT_OPTIONS))
+    parsed = evaluate_once(lines, ["file_id", "line_no"], _p=_split(F.col("value"), DEFAULT_OPTIONS))
     return parsed.select("file_id", "line_no", *[F.col(f"_p._f{i}").alias(n) for i, n in enumerate(HEADER)])

@@ -48,3 +48,16 @@ def test_top_k_is_limited_before_the_shuffle(spark, data_dir, fn):
 def test_corpus_mean_builds_no_dense_matrix(spark, data_dir):
     plan = physical(tfidf.lexical_sophistication(spark, str(data_dir / "sf0.001")))
     assert "posexplode" not in plan and "sequence(" not in plan
+
+
+# Costly text functions that must not be copied into pushed-down filters.
+COSTLY = ("regexp_replace", "regexp_extract_all", "regexp_count", "from_csv")
+
+
+@pytest.mark.parametrize("name", ["length_ratio_outliers", "duplicate_captions", "distinct_captions_approx",
+                                  "near_duplicate_captions", "export_csv_records", "mean_length_space_csv_default",
+                                  "export_store_overlap"])
+def test_costly_expressions_are_not_repeated_in_filters(spark, data_dir, name):
+    plan = analyses()[name](spark, str(data_dir / "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.split("\n") if re.match(r"^[\s:+\-]*Filter ", line)]
+    assert not [line for line in filters if any(fn in line for fn in COSTLY)]
