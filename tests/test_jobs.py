@@ -98,3 +98,21 @@ def test_caption_csv_input(spark, scratch):
 
     row = lengths.mean_length_space(spark, path).first()
     assert row["avg_length_en"] == 2.0
+
+
+def test_line_numbers_across_many_splits_of_one_file(spark, scratch):
+    # one made-up file of 20,000 lines read in many small splits
+    folder = scratch / f"split-{uuid.uuid4().hex}"
+    folder.mkdir()
+    lines = [f"line {i} " + "x" * (i % 37) for i in range(1, 20_001)]
+    (folder / "700.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        got = read_text_lines(spark, str(folder))
+        assert got.rdd.getNumPartitions() > 10
+        rows = sorted((r["line_no"], r["value"]) for r in got.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert rows == [(i + 1, v) for i, v in enumerate(lines)]
+    assert {r["file_id"] for r in got.select("file_id").distinct().collect()} == {700}
