@@ -24,6 +24,7 @@ ANALYSES = (
     "mean_length_by_translation",
     "mean_length_by_month",
     "length_ratio_outliers",
+    "length_ratio_by_translation",
 )
 
 
@@ -111,3 +112,23 @@ def length_ratio_outliers(spark: SparkSession, base_dir: str, low: float = 0.25,
     df = df.filter((F.col("en_words") >= 1) & (F.col("ar_words") >= 1))
     df = df.withColumn("ratio", F.col("ar_words") / F.col("en_words"))
     return df.filter((F.col("ratio") < low) | (F.col("ratio") > high))
+
+
+def length_ratio_by_translation(spark: SparkSession, base_dir: str, low: float = 0.25,
+                                high: float = 4.0) -> DataFrame:
+    """Per translation method: pairs with words in both captions, their mean Arabic-to-English
+    word-count ratio, and the share whose ratio is below ``low`` or above ``high``.
+
+    Compares how machine, human and post-edited translations track the English length;
+    NULL translation is its own group.
+    """
+    df = evaluate_once(complete(spark, base_dir, "translation"), ["translation"],
+                       en_words=word_count("caption_en"), ar_words=word_count("caption_ar"))
+    df = df.filter((F.col("en_words") >= 1) & (F.col("ar_words") >= 1)).withColumn(
+        "_ratio", F.col("ar_words") / F.col("en_words"))
+    suspect = (F.col("_ratio") < low) | (F.col("_ratio") > high)
+    return df.groupBy("translation").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.avg("_ratio").alias("mean_ratio"),
+        (F.count_if(suspect) / F.count(F.lit(1))).alias("suspect_share"),
+    )
