@@ -1,26 +1,29 @@
 """Near-duplicate documents by SimHash fingerprints, found by meeting in the middle.
 
-Two fingerprints within three bits meet at a third one: both reach it by flipping about
-half the bits in which they differ. So every fingerprint emits variants of itself, the
-variants are shuffled, and fingerprints that emitted the same variant are candidates.
-
-Which variants are needed follows from parity. Fingerprints one or three bits apart have
-different parities (numbers of set bits, even or odd), and those two bits apart have
-equal ones:
-
-* every fingerprint emits its 64 variants with one flipped bit,
-* odd fingerprints also emit themselves, which covers one differing bit,
-* even fingerprints also emit variants with two flipped bits, which covers three. Of any
+Two fingerprints within three bits meet at a third one that both reach by flipping about
+half of the bits in which they differ. So every fingerprint has variants, and fingerprints
+with a variant in common are candidates. Which variants are needed follows from parity.
+Fingerprints one or three bits apart have different parities (numbers of set bits, even or
+odd), and those two bits apart have equal ones:
+
+* every fingerprint has its 64 variants with one flipped bit,
+* odd fingerprints are also variants of themselves, which covers one differing bit,
+* even fingerprints also have variants with two flipped bits, which covers three. Of any
   three bits two lie in the same half, so pairs of bits within a half are enough.
 
 All fingerprints that reach a variant with at most one flip are within two bits of each
-other, and within three bits of those that reach it with two. Linking every emitter to the
-lowest of the former therefore keeps all groups together with one link per emitted
-variant, however many near copies there are. A variant has at most a few hundred emitters.
+other, and within three bits of those that reach it with two. Linking each of them to the
+lowest of the former therefore keeps all groups together with one link per variant,
+however many near copies there are.
+
+Variants that share a half travel as one row: a fingerprint is sent to every value within
+one bit of its left half and of its right half, and the variants with that half are made
+where it arrives. That is 66 rows for each fingerprint instead of over 500.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -72,27 +75,66 @@ def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
     return map_batches(docs.select("doc_id", "text"), convert, "doc_id bigint, fingerprint bigint")
 
 
-def _signed(bits: tuple[int, ...]) -> int:
-    value = sum(1 << b for b in bits)
-    return value - (1 << 64) if value >> 63 else value
+_HALF = np.uint64(0xFFFFFFFF)
+_SINGLE = np.uint64(1) << np.arange(32, dtype=np.uint64)
+_PAIRS = np.array([a | b for a, b in combinations(_SINGLE, 2)], np.uint64)
+
+
+def _met(prints: np.ndarray, halves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links between fingerprints that share a variant, among variants that have one of their halves.
+
+    ``halves`` holds for each fingerprint the half that its variants shall have, and in bit 32
+    whether that is the left one.
+    """
+    left = (halves >> np.uint64(32)).astype(bool)
+    shift = np.where(left, np.uint64(32), np.uint64(0))
+    other_shift = np.uint64(32) - shift
+    flipped = prints >> shift & _HALF ^ halves & _HALF
+    odd = np.bitwise_count(prints) % 2 == 1
+    whole = flipped == 0  # the half is as in the fingerprint, so the flips are in the other one
+
+    near = [prints[~whole] ^ flipped[~whole] << shift[~whole], prints[whole & odd],
+            (prints[whole, None] ^ _SINGLE << other_shift[whole, None]).ravel()]
+    sources = np.concatenate([prints[~whole], prints[whole & odd], np.repeat(prints[whole], 32)])
+    variants = np.concatenate(near)
+    order = np.lexsort((sources, variants))
+    variants, sources = variants[order], sources[order]
+    known, first = np.unique(variants, return_index=True)
+    centres = sources[first]
+    found = [(sources, centres[np.searchsorted(known, variants)])]
+
+    even = np.flatnonzero(whole & ~odd)
+    for at in range(0, len(even), 1000):
+        some = even[at:at + 1000]
+        wide = np.sort((prints[some, None] ^ _PAIRS << other_shift[some, None]), axis=1)
+        place = np.minimum(np.searchsorted(known, wide), len(known) - 1)
+        row, column = np.nonzero(known[place] == wide)
+        found.append((prints[some][row], centres[place[row, column]]))
+    one, two = (np.concatenate(side) for side in zip(*found, strict=True))
+    linked = (one != two) & (np.bitwise_count(one ^ two) <= MAX_BITS)
+    links = np.unique(np.stack([one[linked], two[linked]], axis=1), axis=0)
+    return links[:, 0], links[:, 1]
 
 
 def near_links(prints: DataFrame) -> DataFrame:
     """(src, dst) links that join all distinct fingerprints within ``MAX_BITS`` bits into the same groups."""
-    single = [_signed((b,)) for b in range(64)]
-    paired = [_signed(pair) for half in (range(32), range(32, 64)) for pair in combinations(half, 2)]
-
-    def emitted(even: list[int], odd: list[int]) -> DataFrame:
-        flips = F.when(F.bit_count("fingerprint") % 2 == 0, F.array(*map(F.lit, even))).otherwise(
-            F.array(*map(F.lit, odd)))
-        return (prints.select("fingerprint", F.explode(flips).alias("flip"))
-                .select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("variant")))
-
-    centres = emitted(single, [0, *single]).groupBy("variant").agg(F.min("fingerprint").alias("centre"))
-    met = emitted(single + paired, [0, *single]).join(centres.hint("shuffle_hash"), "variant")
-    near = (F.col("fingerprint") != F.col("centre")) & (
-        F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("centre"))) <= MAX_BITS)
-    return met.where(near).select(F.col("fingerprint").alias("src"), F.col("centre").alias("dst")).distinct()
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, pa.schema([("fingerprint", pa.int64()), ("half", pa.int64())]))
+        if rows.num_rows:
+            links = _met(*(rows.column(c).to_numpy().view(np.uint64) for c in ("fingerprint", "half")))
+            for at in range(0, len(links[0]), 100_000):
+                yield pa.RecordBatch.from_arrays([pa.array(side[at:at + 100_000].view(np.int64)) for side in links],
+                                                 ["src", "dst"])
+
+    partitions = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    flips = F.array(F.lit(0).cast("long"), *(F.lit(1 << bit).cast("long") for bit in range(32)))
+    right = F.col("fingerprint").bitwiseAND(0xFFFFFFFF)
+    left = F.shiftrightunsigned("fingerprint", 32).bitwiseOR(1 << 32)
+    sent = (prints.select("fingerprint", F.explode(F.array(left, right)).alias("own"))
+            .select("fingerprint", "own", F.explode(flips).alias("flip"))
+            .select("fingerprint", F.col("own").bitwiseXOR(F.col("flip")).alias("half")))
+    return sent.repartition(partitions, "half").mapInArrow(meet, "src bigint, dst bigint").distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
