@@ -24,6 +24,10 @@ from qalam.llm.batches import map_batches
 from qalam.llm.chunk_cache import ChunkCache
 
 SPACE = "▁"  # stands for a space in pieces
+
+#: Words that a worker remembers in each generation of its cache; their pieces take more room than plain ids.
+WORDS = 150_000
+
 _SPACED = re.compile(f"{SPACE}({SPACE}*[^{SPACE}]*)")
 
 
@@ -112,7 +116,7 @@ class PieceEncoder:
         by_word = (model.trainer_spec.byte_fallback and not self._suffix
                    and model.trainer_spec.model_type == model.trainer_spec.BPE
                    and all(SPACE not in piece.lstrip(SPACE) for piece in merges))
-        self._words = ChunkCache(self._merge_word) if by_word else None
+        self._words = ChunkCache(self._merge_word, WORDS) if by_word else None
 
     def _merge(self, normalised: str) -> bytes:
         """Id and byte length of each piece, as uint32 pairs."""
@@ -201,6 +205,11 @@ def piece_encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path)
 
 
+@functools.lru_cache(maxsize=2)
+def _decoder(path: str) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_file=path)
+
+
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """(doc_id, ids, spans) of every text, with the model's begin and end ids.
 
@@ -229,7 +238,7 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     """(doc_id, ids, text): the text that the library decodes from ``ids``; null ids give an empty text."""
 
     def convert(batch: pa.RecordBatch) -> dict:
-        decode = piece_encoder(model_path).processor.decode
+        decode = _decoder(model_path).decode
         texts = [decode(np.frombuffer(ids or b"", "<u4").tolist()) for ids in batch.column(1).to_pylist()]
         return {"doc_id": batch.column(0), "ids": batch.column(1), "text": pa.array(texts, pa.string())}
 
