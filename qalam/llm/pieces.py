@@ -157,7 +157,9 @@ class PieceEncoder:
         replaced, source = self._replaced(text)
         raw = np.frombuffer(replaced, np.uint8)
         is_space = raw == 32
+        begin = 0  # of the first piece, deleted characters before it included
         if self._rules.remove_extra_whitespaces:
+            begin = source[len(replaced) - len(replaced.lstrip(b" "))] if replaced[:1] == b" " else 0
             keep = ~is_space
             keep[1:] |= ~is_space[:-1]  # the first of each run
             last = len(raw) - len(replaced) + len(replaced.rstrip(b" "))
@@ -165,7 +167,7 @@ class PieceEncoder:
             keep[:len(replaced) - len(replaced.lstrip(b" "))] = False
             raw, is_space = raw[keep], is_space[keep]
             source = np.append(source[:-1][keep], source[last] if len(source) > last else source[-1])
-        if not len(raw):
+        if not text or self._rules.remove_extra_whitespaces and not len(raw):
             return "", source[-1:]
         normalised = raw.tobytes().decode()
         if self._rules.escape_whitespaces:
@@ -179,7 +181,7 @@ class PieceEncoder:
                 source = np.append(source, np.repeat(source[-1], size))
             else:
                 normalised = mark + normalised
-                source = np.append(np.repeat(source[0], size), source)
+                source = np.append(np.repeat(begin, size), source)
         return normalised, source
 
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
