@@ -31,13 +31,13 @@ def distinct_revisions(pairs: DataFrame) -> DataFrame:
     return pairs.dropDuplicates(["pair_id", "revision"])
 
 
-def both_present(df: DataFrame, en: str = "caption_en", ar: str = "caption_ar") -> Column:
+def both_present(en: str = "caption_en", ar: str = "caption_ar") -> Column:
     return F.col(en).isNotNull() & F.col(ar).isNotNull()
 
 
 def complete_pairs(current: DataFrame, en: str = "caption_en", ar: str = "caption_ar") -> DataFrame:
     """Pairs with both captions present; empty and blank captions count as present."""
-    return current.filter(both_present(current, en, ar))
+    return current.filter(both_present(en, ar))
 
 
 def captions_long(df: DataFrame, keep: list[str] | tuple[str, ...] = ("pair_id",),

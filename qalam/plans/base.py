@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from qalam.operators.evaluate import evaluate_once
+from qalam.operators.lengths import LENGTH_COLUMNS, caption_lengths
 from qalam.operators.snapshot import complete_pairs, current_captions
 from qalam.sources.tables import caption_pairs
 
@@ -18,3 +20,19 @@ def complete(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
     """Current pairs with both captions present."""
     cols = set(columns) | {"caption_en", "caption_ar"}
     return complete_pairs(current(spark, base_dir, *sorted(cols)))
+
+
+def current_values(spark: SparkSession, base_dir: str, *columns: str, **values: Column) -> DataFrame:
+    """Latest revision per pair_id, with ``columns`` and ``values`` computed from its row.
+
+    The values are computed before the latest revision is picked, so that only they are
+    shuffled and not the captions; the few superseded rows cost little.
+    """
+    keep = ["pair_id", "revision"] + [c for c in columns if c not in ("pair_id", "revision")]
+    return current_captions(evaluate_once(caption_pairs(spark, base_dir), keep, **values))
+
+
+def complete_lengths(spark: SparkSession, base_dir: str, *columns: str, measure: str = "words") -> DataFrame:
+    """``en_length`` and ``ar_length`` of current pairs with both captions present."""
+    lengths = current_values(spark, base_dir, *columns, **caption_lengths(measure))
+    return complete_pairs(lengths, *(column for _, column in LENGTH_COLUMNS))

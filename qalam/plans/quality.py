@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qalam.functions import patterns as P
 from qalam.functions.text import is_blank, utc_date, word_count
 from qalam.operators import snapshot
-from qalam.operators.snapshot import distinct_revisions
-from qalam.plans.base import current
+from qalam.operators.lengths import caption_lengths
+from qalam.operators.snapshot import both_present, distinct_revisions
+from qalam.plans.base import current, current_values
 from qalam.sources.tables import annotators, caption_pairs, collections, images
 
 CURRENT_COLUMNS = ["pair_id", "revision", "image_id", "collection_id", "annotator_id", "caption_en",
@@ -53,20 +54,22 @@ def clean_captions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def missing_caption_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per collection: pairs, missing and blank captions per language, and complete pairs."""
-    cur = current(spark, base_dir, "caption_en", "caption_ar", "collection_id")
-    en, ar = F.col("caption_en"), F.col("caption_ar")
+    # NULL for a missing caption
+    blank = {f"{lang}_blank": F.when(F.col(column).isNotNull(), is_blank(F.col(column)))
+             for lang, column in snapshot.LANG_COLUMNS}
+    cur = current_values(spark, base_dir, "collection_id", **blank)
     return cur.groupBy("collection_id").agg(
         F.count(F.lit(1)).alias("pairs"),
-        F.count_if(en.isNull()).alias("missing_en"),
-        F.count_if(is_blank(en)).alias("blank_en"),
-        F.count_if(ar.isNull()).alias("missing_ar"),
-        F.count_if(is_blank(ar)).alias("blank_ar"),
-        F.count_if(en.isNotNull() & ar.isNotNull()).alias("complete"),
+        F.count_if(F.col("en_blank").isNull()).alias("missing_en"),
+        F.count_if("en_blank").alias("blank_en"),
+        F.count_if(F.col("ar_blank").isNull()).alias("missing_ar"),
+        F.count_if("ar_blank").alias("blank_ar"),
+        F.count_if(both_present("en_blank", "ar_blank")).alias("complete"),
     )
 
 
-def validation_reasons(cur: DataFrame, max_words: int = 200) -> DataFrame:
-    """Add ``reasons``: every rule a current pair breaks (an empty array for a valid pair)."""
+def broken_rules(max_words: int = 200) -> Column:
+    """Every rule that a row's captions break (an empty array for a valid pair)."""
     en, ar = F.col("caption_en"), F.col("caption_ar")
     rules = [
         ("missing_en", en.isNull()),
@@ -79,12 +82,17 @@ def validation_reasons(cur: DataFrame, max_words: int = 200) -> DataFrame:
         ("too_long_ar", word_count(ar) > max_words),
     ]
     flags = [F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules]
-    return cur.withColumn("reasons", F.filter(F.array(*flags), lambda r: r.isNotNull()))
+    return F.filter(F.array(*flags), lambda r: r.isNotNull())
+
+
+def validation_reasons(cur: DataFrame, max_words: int = 200) -> DataFrame:
+    """Add ``reasons``: every rule a current pair breaks (an empty array for a valid pair)."""
+    return cur.withColumn("reasons", broken_rules(max_words))
 
 
 def caption_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per failing current pair and reason; ``jobs`` also writes the clean and quarantine tables."""
-    checked = validation_reasons(current(spark, base_dir, "caption_en", "caption_ar"))
+    checked = current_values(spark, base_dir, reasons=broken_rules())
     return checked.select("pair_id", F.explode("reasons").alias("reason"))
 
 
@@ -97,10 +105,9 @@ def orphan_captions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def captions_per_image(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per image in either table: current pairs, complete pairs and whether the image table holds it."""
-    cur = current(spark, base_dir, "image_id", "caption_en", "caption_ar")
+    cur = current_values(spark, base_dir, "image_id", complete=both_present())
     counts = cur.groupBy("image_id").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.count_if(F.col("caption_en").isNotNull() & F.col("caption_ar").isNotNull()).alias("complete_pairs"))
+        F.count(F.lit(1)).alias("pairs"), F.count_if("complete").alias("complete_pairs"))
     known = images(spark, base_dir).select("image_id", F.lit(True).alias("in_images"))
     return counts.join(known, "image_id", "full").select(
         "image_id",
@@ -115,7 +122,7 @@ def images_below_caption_target(spark: SparkSession, base_dir: str) -> DataFrame
     targets = F.broadcast(collections(spark, base_dir).filter(F.col("captions_per_image").isNotNull())
                           .select("collection_id", F.col("captions_per_image").alias("target")))
     imgs = images(spark, base_dir).select("image_id", "collection_id").join(targets, "collection_id")
-    done = (snapshot.complete_pairs(current(spark, base_dir, "image_id", "caption_en", "caption_ar"))
+    done = (current_values(spark, base_dir, "image_id", complete=both_present()).where("complete")
             .groupBy("image_id").agg(F.count(F.lit(1)).alias("complete_pairs")))
     return (
         imgs.join(done, "image_id", "left")
@@ -127,12 +134,12 @@ def images_below_caption_target(spark: SparkSession, base_dir: str) -> DataFrame
 
 def annotator_caption_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per annotator: pairs, complete pairs and mean caption lengths, with kind and native language."""
-    cur = current(spark, base_dir, "annotator_id", "caption_en", "caption_ar").filter(F.col("annotator_id").isNotNull())
+    cur = current_values(spark, base_dir, "annotator_id", **caption_lengths()).filter(F.col("annotator_id").isNotNull())
     stats = cur.groupBy("annotator_id").agg(
         F.count(F.lit(1)).alias("pairs"),
-        F.count_if(F.col("caption_en").isNotNull() & F.col("caption_ar").isNotNull()).alias("complete_pairs"),
-        F.avg(word_count("caption_en")).alias("avg_length_en"),
-        F.avg(word_count("caption_ar")).alias("avg_length_ar"),
+        F.count_if(both_present("en_length", "ar_length")).alias("complete_pairs"),
+        F.avg("en_length").alias("avg_length_en"),
+        F.avg("ar_length").alias("avg_length_ar"),
     )
     profile = annotators(spark, base_dir).select("annotator_id", "kind", "native_language")
     return stats.join(profile, "annotator_id", "left").select(
@@ -155,13 +162,15 @@ def script_mix_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of current captions by dominant script per caption column: latin, arabic, mixed or none."""
     from qalam.operators.snapshot import captions_long
 
-    long = captions_long(current(spark, base_dir, "caption_en", "caption_ar"), keep=(),
-                         columns=(("caption_en", "caption_en"), ("caption_ar", "caption_ar")))
-    latin = F.regexp_count("text", F.lit(P.LATIN_LETTER))
-    arabic = F.regexp_count("text", F.lit(P.ARABIC_LETTER))
-    script = (F.when((latin == 0) & (arabic == 0), "none").when(arabic == 0, "latin")
-              .when(latin == 0, "arabic").otherwise("mixed"))
-    return long.groupBy(F.col("lang").alias("source_column"), script.alias("script")).agg(
+    def script(column: str) -> Column:
+        latin, arabic = F.col(column).rlike(P.LATIN_LETTER), F.col(column).rlike(P.ARABIC_LETTER)
+        return (F.when(latin & arabic, "mixed").when(latin, "latin").when(arabic, "arabic")
+                .when(F.col(column).isNotNull(), "none"))
+
+    columns = ("caption_en", "caption_ar")
+    cur = current_values(spark, base_dir, **{f"{c}_script": script(c) for c in columns})
+    long = captions_long(cur, keep=(), columns=[(c, f"{c}_script") for c in columns], text="script")
+    return long.groupBy(F.col("lang").alias("source_column"), "script").agg(
         F.count(F.lit(1)).alias("captions"))
 
 

@@ -22,7 +22,7 @@ from qalam.operators.keywords import clean_keywords, clean_words
 from qalam.operators.lengths import lengths_long
 from qalam.operators.ordering import top_k
 from qalam.operators.snapshot import captions_long
-from qalam.plans.base import complete, current
+from qalam.plans.base import complete_lengths, current
 
 # The analyses this module offers, by name.
 ANALYSES = (
@@ -57,7 +57,7 @@ def distinct_captions_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def caption_length_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of whitespace word counts per language."""
-    lengths = lengths_long(complete(spark, base_dir), keep=())
+    lengths = lengths_long(complete_lengths(spark, base_dir))
     qs = F.array(*[F.lit(q) for q in QUANTILES])
     agg = lengths.groupBy("lang").agg(F.percentile_approx("length", qs, QUANTILE_ACCURACY).alias("_v"))
     return agg.select("lang", F.inline(F.arrays_zip(qs.alias("q"), F.col("_v").alias("length_at")))).select(

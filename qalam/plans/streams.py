@@ -29,7 +29,8 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def _table_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.caption_stream(spark, base_dir, file_glob=f"{CAPTION_PAIRS}.parquet")
+    # as a pattern, the table's path may be a file or a folder of files
+    return jobs.caption_stream(spark, f"{base_dir}/{{{CAPTION_PAIRS}.parquet}}")
 
 
 def current_captions_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# NULL is written as \N, a marker that raw caption tokens never equal, so the empty
-# string keeps its own quoted form "" and reads back as the empty string.
-LOSSLESS_WRITE = {"header": "true", "quoteAll": "true", "quote": '"', "escape": '"', "nullValue": "\\N",
+# NULL is written with a space inside, which no token split at spaces can hold, so the
+# empty string keeps its own quoted form "" and reads back as the empty string.
+LOSSLESS_WRITE = {"header": "true", "quoteAll": "true", "quote": '"', "escape": '"', "nullValue": "no value",
                   "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-LOSSLESS_READ = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": "\\N",
+LOSSLESS_READ = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": "no value",
                  "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 

@@ -31,8 +31,8 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
 
 def file_id_of(path) -> "F.Column":
-    """A file's id: the digits of its name (``9400000000000002.csv``), else a 64-bit hash of its path."""
-    stem = F.regexp_extract(path, r"([0-9]+)(\.[^/.]*)?$", 1)
+    """A file's id: its name if that is a number (``9400000000000002.csv``), else a 64-bit hash of its path."""
+    stem = F.regexp_extract(path, r"/([0-9]+)(\.[^/.]*)?$", 1)
     return F.when(stem != "", stem.try_cast("bigint")).otherwise(F.xxhash64(path))
 
 

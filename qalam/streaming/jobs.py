@@ -31,12 +31,10 @@ HOUR_US = 3_600_000_000
 LATENESS_US = DAY_US
 
 
-def caption_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
+def caption_stream(spark: SparkSession, folder: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """caption_pairs rows from the Parquet files of ``folder`` (optionally only names matching ``file_glob``)."""
+    """caption_pairs rows from the Parquet files of ``folder``."""
     reader = spark.readStream.schema(CAPTION_PAIRS_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

@@ -9,12 +9,11 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from qalam import jobs
-from qalam.plans import quality
-from qalam.plans.keywords import ranked_raw_keywords
+from qalam.plans import exports, quality
 from qalam.plans.base import current
-from qalam.sources.csv import read_caption_csv
+from qalam.plans.keywords import ranked_raw_keywords
+from qalam.sources.csv import read_caption_csv, read_csv_lossless, write_csv_lossless
 from qalam.sources.text import read_text_lines
-from qalam.plans import exports
 from tests.helpers import rows_of, write_caption_pairs
 
 # Invented captions with the awkward tokens a raw split produces: empty words, tabs,
@@ -116,3 +115,21 @@ def test_line_numbers_across_many_splits_of_one_file(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert rows == [(i + 1, v) for i, v in enumerate(lines)]
     assert {r["file_id"] for r in got.select("file_id").distinct().collect()} == {700}
+
+
+def test_keyword_csv_keeps_words_that_look_like_null_markers(spark, scratch):
+    words = ["\\N", "", "null", '"', "\t", "a,b", "x\ny", None]
+    table = spark.createDataFrame([(w,) for w in words], "word string")
+    folder = str(scratch / "odd-words")
+    write_csv_lossless(table, folder)
+    found = [row["word"] for row in read_csv_lossless(spark, folder, "word string").collect()]
+    assert sorted(found, key=repr) == sorted(words, key=repr)
+
+
+def test_files_with_the_same_trailing_number_stay_apart(spark, scratch):
+    folder = scratch / "same-number"
+    folder.mkdir()
+    for name in ("shop_2024.csv", "news_2024.csv", "17.csv"):  # made-up export files
+        (folder / name).write_text(f"{name}\nsecond\n")
+    ids = {row["value"]: row["file_id"] for row in read_text_lines(spark, str(folder)).where("line_no = 1").collect()}
+    assert len(set(ids.values())) == 3 and ids["17.csv"] == 17

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from qalam.plans import keywords, lengths, tfidf
+from qalam.plans import keywords, tfidf
 from qalam.plans.catalog import analyses
 from qalam.plans.streams import ANALYSES as STREAMING
 
@@ -30,10 +30,18 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     assert schemas == ["struct<pair_id:bigint,revision:int,caption_en:string,caption_ar:string>"]
 
 
-def test_filters_reach_the_scan(spark, data_dir):
-    df = lengths.mean_length_space(spark, str(data_dir / "sf0.001"))
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
-    assert "isnotnull(caption_en" in plan and "isnotnull(caption_ar" in plan
+@pytest.mark.parametrize("name", [
+    "mean_length_space", "mean_length_whitespace", "mean_length_by_translation", "mean_length_by_month",
+    "caption_length_by_collection", "caption_length_histogram", "caption_length_stats",
+    "caption_length_quantiles_approx", "caption_token_counts", "length_ratio_outliers",
+    "length_ratio_by_translation", "annotator_caption_stats", "missing_caption_report", "captions_per_image",
+    "images_below_caption_target", "script_mix_report", "caption_validation"])
+def test_captions_are_not_shuffled_for_small_values(spark, data_dir, name):
+    execution = analyses()[name](spark, str(data_dir / "sf0.001"))._jdf.queryExecution()
+    formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = execution.explainString(formatted)
+    exchanges = re.findall(r"\) Exchange\s*\nInput \[\d+\]: \[(.*?)\]", plan)
+    assert exchanges and not [columns for columns in exchanges if re.search(r"caption_(en|ar)#", columns)]
 
 
 @pytest.mark.parametrize("fn", [keywords.keywords_raw, keywords.keywords_by_collection, keywords.keyword_document_frequency])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from qalam.operators.keywords import clean_keywords, clean_words
 from qalam.operators.lengths import lengths_long
 from qalam.plans import sketches
-from qalam.plans.base import complete, current
+from qalam.plans.base import complete_lengths, current
 from qalam.functions.text import clean_text
 from qalam.operators.snapshot import captions_long
 
@@ -44,7 +44,7 @@ def test_distinct_captions_within_three_percent(spark, data_dir, folder):
 def test_quantiles_within_rank_error(spark, data_dir, folder):
     base = str(data_dir / folder)
     lengths = {}
-    for r in lengths_long(complete(spark, base), keep=()).collect():
+    for r in lengths_long(complete_lengths(spark, base)).collect():
         lengths.setdefault(r["lang"], []).append(r["length"])
     got = sketches.caption_length_quantiles_approx(spark, base).collect()
     assert len(got) == 3 * len(lengths)

@@ -10,6 +10,7 @@ import pytest
 
 from qalam.operators.keywords import clean_keywords, word_frequency
 from qalam.operators.snapshot import current_captions
+from qalam.plans import lengths, quality, streams
 from qalam.sources.tables import CAPTION_PAIRS_SCHEMA
 from qalam.streaming import jobs
 from tests.helpers import rows_of
@@ -104,3 +105,14 @@ def test_windowed_volume_drops_late_rows(spark, run):
     # pair 5 (written at hour 3, arrived at hour 80) is late; pair 3's copy counts once
     assert got == {(hour(0), 1): (2, 2), (hour(1), 1): (2, 2), (hour(2), 1): (1, 1),
                    (hour(30), 1): (1, 0), (hour(31), 1): (1, 1)}
+
+
+def test_streams_read_a_table_of_several_files(spark, data_dir, scratch):
+    table = scratch / f"parts-{uuid.uuid4().hex}"
+    spark.read.parquet(str(data_dir / "sf0.001" / "caption_pairs.parquet")).repartition(4).write.parquet(
+        str(table / "caption_pairs.parquet"))
+    streamed, batch = streams.current_captions_stream(spark, str(table)), quality.current_captions(spark, str(table))
+    assert streamed.count() > 0 and rows_of(streamed) == rows_of(batch)
+    means = streams.mean_length_stream(spark, str(table)).first()
+    assert [means["avg_length_en"], means["avg_length_ar"]] == pytest.approx(
+        list(lengths.mean_length_whitespace(spark, str(table)).first()))
