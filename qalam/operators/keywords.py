@@ -81,3 +81,10 @@ def top_words(freq: DataFrame, group_cols=("lang",), k: int = 10, by: str = "fre
 def clean_keywords(current: DataFrame, keep=("pair_id",), min_length: int | None = None) -> DataFrame:
     """Clean words minus the short stop lists: the token set of every clean keyword report."""
     return drop_stop_words(clean_words(current, keep), CLEAN_STOP_LISTS, min_length)
+
+
+def clean_keyword_set(lang: str, text: str) -> Column:
+    """The distinct words of one caption that ``clean_keywords`` gives for it, as an array."""
+    stop_words = stop_list(CLEAN_STOP_LISTS[lang])
+    words = F.array_distinct(tokenize_whitespace(clean_text(text)))
+    return F.filter(words, lambda word: script_matches(F.lit(lang), word) & ~word.isin(*stop_words))

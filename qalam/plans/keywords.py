@@ -9,6 +9,7 @@ from qalam.functions.text import clean_text, tokenize_whitespace, utc_month
 from qalam.operators.keywords import (
     CLEAN_STOP_LISTS,
     RAW_STOP_LISTS,
+    clean_keyword_set,
     clean_keywords,
     clean_words,
     drop_stop_words,
@@ -20,7 +21,7 @@ from qalam.operators.keywords import (
 )
 from qalam.operators.evaluate import evaluate_once
 from qalam.operators.ordering import ordinal_rank
-from qalam.plans.base import complete, current
+from qalam.plans.base import complete, current, current_values
 from qalam.sources.tables import collections, export_lines
 
 _TOP = ["lang", "word", "frequency", "rank"]
@@ -41,6 +42,8 @@ ANALYSES = (
     "stopword_share",
     "distinctive_terms_by_collection",
     "bilingual_cooccurrence",
+    "keyword_translation_consistency",
+    "collection_vocabulary_overlap",
 )
 
 
@@ -183,7 +186,9 @@ def distinctive_terms_by_collection(spark: SparkSession, base_dir: str) -> DataF
         freq.join(doc_freq, ["lang", "word"]).join(F.broadcast(docs), "lang")
         .withColumn("score", F.col("frequency") * F.log((F.col("_docs") + 1) / (F.col("_df") + 1)))
     )
-    top = top_words(scored, ("collection_id", "lang"), k=10, by="score")
+    # equal scores may differ in their last bits, depending on how they were reached
+    ranked = scored.withColumn("_rounded", F.round("score", 9))
+    top = top_words(ranked, ("collection_id", "lang"), k=10, by="_rounded")
     names = F.broadcast(collections(spark, base_dir).select("collection_id", "name"))
     return top.join(names, "collection_id", "left").select(
         "collection_id", "name", "lang", "rank", "word", "frequency", "score")
@@ -199,3 +204,54 @@ def bilingual_cooccurrence(spark: SparkSession, base_dir: str, min_pairs: int =
     together = frequent.join(ar, "pair_id").groupBy("word_en", "word_ar").agg(F.count(F.lit(1)).alias("pairs"))
     top = top_words(together, ("word_en",), k=k, by="pairs", word="word_ar")
     return top.join(en_pairs, "word_en").select("word_en", "rank", "word_ar", "pairs", "en_pairs")
+
+
+def keyword_translation_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each English keyword's most frequent Arabic companion, and how often human and machine translations use it.
+
+    ``word_ar`` shares the most caption pairs with ``word_en``, whatever their translation
+    (ties: the lower code point). The shares tell how many of the pairs with ``word_en``
+    hold it, among human and among machine translations; NULL where there are none.
+    """
+    present = F.col("caption_en").isNotNull() & F.col("caption_ar").isNotNull()
+    cur = current_values(spark, base_dir, "translation", en=F.when(present, clean_keyword_set("en", "caption_en")),
+                         ar=F.when(present, clean_keyword_set("ar", "caption_ar")))
+    # the NULL beside each caption's Arabic words counts the pairs that hold the English word
+    together = (cur.select("translation", "ar", F.explode("en").alias("word_en"))
+                .select("translation", "word_en", F.explode(F.array_append("ar", F.lit(None))).alias("word_ar")))
+    counts = together.groupBy("word_en", "word_ar").agg(
+        F.count(F.lit(1)).alias("pairs"), F.count_if(F.col("translation") == "human").alias("human"),
+        F.count_if(F.col("translation") == "machine").alias("machine"))
+    companion = F.col("word_ar").isNotNull()
+    found = counts.groupBy("word_en").agg(
+        F.max(F.when(~companion, F.struct("pairs", "human", "machine"))).alias("all"),
+        F.min(F.when(companion, F.struct((-F.col("pairs")).alias("fewest"), "word_ar", "human", "machine"))).alias("best"))
+    return found.where("best is not null").select(
+        "word_en", "best.word_ar", "all.pairs",
+        F.col("all.human").alias("human_pairs"), F.col("best.human").alias("human_matches"),
+        F.try_divide("best.human", "all.human").alias("human_share"),
+        F.col("all.machine").alias("machine_pairs"), F.col("best.machine").alias("machine_matches"),
+        F.try_divide("best.machine", "all.machine").alias("machine_share"))
+
+
+def collection_vocabulary_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Jaccard similarity of the clean keyword vocabularies of every two collections, per language.
+
+    Each word is reduced to the collections that use it, so what follows grows with the
+    number of collections, a small fixed table, and not with the captions.
+    """
+    words = clean_keywords(current(spark, base_dir, "caption_en", "caption_ar", "collection_id"),
+                           keep=("collection_id",))
+    users = words.groupBy("lang", "word").agg(F.collect_set("collection_id").alias("users"))
+    shared = (users.select("lang", "users", F.explode("users").alias("collection_a"))
+              .select("lang", "collection_a", F.explode("users").alias("collection_b"))
+              .where("collection_a <= collection_b")
+              .groupBy("lang", "collection_a", "collection_b").agg(F.count(F.lit(1)).alias("shared")))
+    sizes = shared.where("collection_a = collection_b")
+    a = sizes.select("lang", "collection_a", F.col("shared").alias("words_a"))
+    b = sizes.select("lang", "collection_b", F.col("shared").alias("words_b"))
+    return (a.join(b, "lang").where("collection_a < collection_b")
+            .join(shared, ["lang", "collection_a", "collection_b"], "left")
+            .withColumn("shared", F.coalesce("shared", F.lit(0).cast("long")))
+            .select("lang", "collection_a", "collection_b", "words_a", "words_b", "shared",
+                    (F.col("shared") / (F.col("words_a") + F.col("words_b") - F.col("shared"))).alias("jaccard")))

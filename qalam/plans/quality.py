@@ -30,8 +30,14 @@ ANALYSES = (
     "late_arrivals",
     "script_mix_report",
     "revision_changes",
+    "caption_history",
+    "caption_quality_score_by_annotator",
 )
 
+# Rules that ``broken_rules`` checks.
+REASONS = ("missing_en", "missing_ar", "blank_en", "blank_ar", "arabic_in_en", "no_arabic_in_ar", "too_long_en",
+           "too_long_ar")
+
 
 def current_captions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Snapshot of the store: the highest revision of every pair, copies removed, all columns unchanged."""
@@ -210,3 +216,33 @@ def revision_changes(spark: SparkSession, base_dir: str) -> DataFrame:
         .otherwise("rewritten")
     )
     return paired.select("pair_id", "revision", "lang", change.alias("change"))
+
+
+def caption_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which revision of each pair the store showed from when to when, with its captions.
+
+    A revision is shown from its arrival until a higher one of the pair arrives; one that
+    arrives no earlier than a higher one is never shown. ``valid_to`` is NULL for the
+    current revision.
+    """
+    revs = caption_pairs(spark, base_dir).select("pair_id", "revision", "ingested_at", "caption_en", "caption_ar")
+    # copies of a revision are identical, so the first of them stands for all
+    copies = Window.partitionBy("pair_id").orderBy(F.desc("revision"))
+    higher = copies.rangeBetween(Window.unboundedPreceding, -1)
+    shown = (revs.repartition("pair_id")
+             .withColumns({"valid_to": F.min("ingested_at").over(higher), "_above": F.lag("revision").over(copies)})
+             .where("(valid_to is null or ingested_at < valid_to) and (_above is null or _above <> revision)"))
+    return shown.select("pair_id", "revision", F.col("ingested_at").alias("valid_from"), "valid_to",
+                        "caption_en", "caption_ar")
+
+
+def caption_quality_score_by_annotator(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per annotator and validation rule, how many of their current pairs break it; ``any`` stands for all rules."""
+    cur = current_values(spark, base_dir, "annotator_id", reasons=broken_rules()).where("annotator_id is not null")
+    failing = {reason: F.array_contains("reasons", reason) for reason in REASONS} | {"any": F.size("reasons") > 0}
+    counts = cur.groupBy("annotator_id").agg(
+        F.count(F.lit(1)).alias("pairs"), *(F.count_if(fails).alias(reason) for reason, fails in failing.items()))
+    handles = annotators(spark, base_dir).select("annotator_id", "handle")
+    rows = F.array(*(F.struct(F.lit(reason).alias("reason"), F.col(reason).alias("failing")) for reason in failing))
+    return (counts.join(handles, "annotator_id", "left").select("annotator_id", "handle", "pairs", F.inline(rows))
+            .select("annotator_id", "handle", "reason", "pairs", "failing", (F.col("failing") / F.col("pairs")).alias("share")))

@@ -19,5 +19,5 @@ scored AS (
     FROM freq f JOIN dfreq w USING (lang, word) JOIN docs d USING (lang)
 )
 SELECT s.collection_id, c.name, s.lang, s.rank, s.word, s.frequency, s.score FROM (
-    SELECT *, row_number() OVER (PARTITION BY collection_id, lang ORDER BY score DESC, word) AS rank FROM scored
+    SELECT *, row_number() OVER (PARTITION BY collection_id, lang ORDER BY round(score, 9) DESC, word) AS rank FROM scored
 ) s LEFT JOIN collections c USING (collection_id) WHERE s.rank <= 10

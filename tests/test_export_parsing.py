@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import random
 
 import duckdb
 
@@ -112,8 +113,6 @@ def test_standard_and_default_readers_on_files(spark, scratch):
 
 
 def test_random_multiline_files_over_many_slices(spark):
-    import random
-
     rng = random.Random(11)
     files = {}
     for fid in (21, 22, 23):
@@ -130,3 +129,20 @@ def test_random_multiline_files_over_many_slices(spark):
     got = sorted(tuple(r) for r in valid_records(parse_records(df)).collect())
     expected = brute_force_records([(fid, i + 1, v) for fid, ls in files.items() for i, v in enumerate(ls)])
     assert got == expected and len(expected) == 3 * 299
+
+
+def test_stray_and_unclosed_quotes(spark):
+    # made-up lines: quotes inside unquoted fields, some beside quoted fields with line breaks
+    head = "pair_id,image_id,caption_en,caption_ar"
+    rng = random.Random(5)
+    stray = [head]
+    for i in range(1, 300):
+        en = rng.choice(['6" nail', 'a "b" c', '"x\ny"', '"say ""x"""', 'end"', "plain", '"a\n""\n"'])
+        stray += f'{i},1,{en},{rng.choice(["ar", "5"" x", chr(34) + "p" + chr(10) + "q" + chr(34)])}'.split("\n")
+    unclosed = [head, "1,1,a,b", '2,1,"c,d', "3,1,e,f", "4,1,g,h"]
+    parsed = parse_records(lines_df(spark, {1: stray, 2: unclosed}).repartition(12)).cache()
+    got = sorted(tuple(r) for r in valid_records(parsed).collect())
+    assert got == brute_force_records([(1, i + 1, v) for i, v in enumerate(stray)]) + [(2, 2, 1, 1, "a", "b")]
+    assert len(got) == 300
+    bad = sorted(tuple(r) for r in malformed_records(parsed).collect())
+    assert bad == [(2, n, unclosed[n - 1], "unclosed_quote") for n in (3, 4, 5)]
