@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qalam.operators.ordering import ordinal_rank
+from qalam.operators.ordering import running_total
 
 _ROUNDS = 6
 
@@ -50,13 +50,13 @@ def shuffled_shards(docs: DataFrame, order_by: list[str], shards: int = 8, seed:
     numbered in any order; name enough columns to tell rows apart for a reproducible result.
     Columns named ``shard`` or ``slot`` are replaced. An empty table stays empty.
     """
-    numbered = ordinal_rank(docs.drop("shard", "slot"), [], [F.col(c) for c in order_by], "_row", start=0)
+    numbered = running_total(docs.drop("shard", "slot"), [], [F.col(c) for c in order_by], F.lit(1).cast("long"), "_row")
     total = docs.count()
 
     @F.pandas_udf("long")
     def place(rows: pd.Series) -> pd.Series:
         return pd.Series(permuted(rows.to_numpy(), total, seed))
 
-    return (numbered.withColumn("_place", place(F.col("_row").cast("long")))
+    return (numbered.withColumn("_place", place(F.col("_row") - 1))
             .withColumns({"shard": (F.col("_place") % shards).cast("int"), "slot": F.floor(F.col("_place") / shards)})
             .drop("_row", "_place"))
