@@ -4,6 +4,7 @@
     python -m qalam run NAME --input DIR_OR_CSV --output PATH [--format parquet|csv|json] [--mode MODE]
     python -m qalam export-keywords --input DIR_OR_CSV --output DIR [--overwrite]
     python -m qalam snapshot --input DIR --output PATH [--overwrite]
+    python -m qalam import-captions --input CSV --output DIR [--overwrite]
     python -m qalam validate --input DIR --clean PATH --quarantine PATH [--overwrite]
     python -m qalam parse-exports --input DIR [--files] --records PATH --quarantine PATH [--overwrite]
     python -m qalam stream JOB --landing DIR --output DIR --checkpoint DIR [--every 1 minute]
@@ -61,6 +62,10 @@ def _parser() -> argparse.ArgumentParser:
     snap.add_argument("--input", required=True)
     snap.add_argument("--output", required=True)
     snap.add_argument("--overwrite", action="store_true")
+    imp = sub.add_parser("import-captions", help="load a spreadsheet-style caption CSV into a folder of tables")
+    imp.add_argument("--input", required=True)
+    imp.add_argument("--output", required=True)
+    imp.add_argument("--overwrite", action="store_true")
     val = sub.add_parser("validate", help="split current pairs into clean and quarantined tables")
     val.add_argument("--input", required=True)
     val.add_argument("--clean", required=True)
@@ -121,6 +126,8 @@ def main(argv: list[str] | None = None) -> int:
         ranked.filter("rank <= 10").orderBy("lang", "rank").show(20, truncate=False)
     elif args.command == "snapshot":
         jobs.write_snapshot(quality.current_captions(spark, args.input), args.output, mode=_mode(args))
+    elif args.command == "import-captions":
+        jobs.import_caption_sheet(spark, args.input, args.output, mode=_mode(args))
     elif args.command == "validate":
         checked = quality.validation_reasons(current(spark, args.input, *quality.CURRENT_COLUMNS[2:]))
         jobs.write_validation(checked, args.clean, args.quarantine, mode=_mode(args))

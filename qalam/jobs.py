@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalam.operators.snapshot import LANG_COLUMNS
-from qalam.sources.csv import read_csv_lossless, write_csv_lossless
+from qalam.sources.csv import read_caption_sheet, read_csv_lossless, write_csv_lossless
 from qalam.sources.export import malformed_records, parse_records, valid_records
+from qalam.sources.tables import CAPTION_PAIRS, table_path
 
 KEYWORD_TABLE_SCHEMA = "word STRING, frequency BIGINT, rank INT"
 
@@ -31,17 +32,26 @@ def write_validation(checked: DataFrame, clean_path: str, quarantine_path: str,
     checked.unpersist()
 
 
+def import_caption_sheet(spark: SparkSession, csv_path: str, base_dir: str, mode: str = "errorifexists") -> None:
+    """Load a caption table from CSV in the spreadsheet dialect into a folder that every analysis reads."""
+    read_caption_sheet(spark, csv_path).write.mode(mode).parquet(table_path(base_dir, CAPTION_PAIRS))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def export_keyword_tables(ranked: DataFrame, out_dir: str, overwrite: bool = False) -> dict[str, str]:
     """Write each language's ranked frequency table, sorted, as CSV with a header in ``out_dir/<lang>``.
 
     Fails when a target folder exists unless ``overwrite``. Returns lang -> folder.
     """
-    folders = {}
-    for lang, _ in LANG_COLUMNS:
-        folder = f"{out_dir.rstrip('/')}/{lang}"
+    folders = {lang: f"{out_dir.rstrip('/')}/{lang}" for lang, _ in LANG_COLUMNS}
+    # an existing folder comes first, so that it fails the job before anything is written
+    for lang, folder in sorted(folders.items(), key=lambda item: not _exists(ranked.sparkSession, item[1])):
         table = ranked.filter(F.col("lang") == lang).orderBy("rank").select("word", "frequency", "rank")
         write_csv_lossless(table, folder, "overwrite" if overwrite else "errorifexists")
-        folders[lang] = folder
     return folders
 
 

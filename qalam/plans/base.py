@@ -22,17 +22,20 @@ def complete(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
     return complete_pairs(current(spark, base_dir, *sorted(cols)))
 
 
-def current_values(spark: SparkSession, base_dir: str, *columns: str, **values: Column) -> DataFrame:
+def current_values(spark: SparkSession, base_dir: str, *columns: str, spreadsheet: bool = False,
+                   **values: Column) -> DataFrame:
     """Latest revision per pair_id, with ``columns`` and ``values`` computed from its row.
 
     The values are computed before the latest revision is picked, so that only they are
-    shuffled and not the captions; the few superseded rows cost little.
+    shuffled and not the captions; the few superseded rows cost little. ``spreadsheet``
+    names the dialect of a caption table in CSV.
     """
     keep = ["pair_id", "revision"] + [c for c in columns if c not in ("pair_id", "revision")]
-    return current_captions(evaluate_once(caption_pairs(spark, base_dir), keep, **values))
+    return current_captions(evaluate_once(caption_pairs(spark, base_dir, spreadsheet), keep, **values))
 
 
-def complete_lengths(spark: SparkSession, base_dir: str, *columns: str, measure: str = "words") -> DataFrame:
+def complete_lengths(spark: SparkSession, base_dir: str, *columns: str, measure: str = "words",
+                     spreadsheet: bool = False) -> DataFrame:
     """``en_length`` and ``ar_length`` of current pairs with both captions present."""
-    lengths = current_values(spark, base_dir, *columns, **caption_lengths(measure))
+    lengths = current_values(spark, base_dir, *columns, spreadsheet=spreadsheet, **caption_lengths(measure))
     return complete_pairs(lengths, *(column for _, column in LENGTH_COLUMNS))

@@ -33,8 +33,11 @@ def mean_length_space(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mean_length_whitespace(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean number of whitespace-separated words per caption and language over complete pairs."""
-    return mean_lengths(complete_lengths(spark, base_dir)).select(*_MEANS)
+    """Mean number of whitespace-separated words per caption and language over complete pairs.
+
+    A caption table in CSV is read in the spreadsheet dialect.
+    """
+    return mean_lengths(complete_lengths(spark, base_dir, spreadsheet=True)).select(*_MEANS)
 
 
 def caption_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:

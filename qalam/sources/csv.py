@@ -1,4 +1,4 @@
-"""CSV in and out: the default dialect reader for caption tables and a lossless CSV writer.
+"""CSV in and out: readers for caption tables in two dialects and a lossless CSV writer.
 
 Spark's default CSV writer trims edge whitespace and its default reader turns an
 empty field into NULL and breaks quoted line breaks, so a table of raw tokens
@@ -11,7 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
+
+from qalam.operators.evaluate import evaluate_once
+from qalam.sources.export import STANDARD_OPTIONS, assemble_records, na_to_null
+from qalam.sources.tables import CAPTION_PAIRS_SCHEMA
+from qalam.sources.text import read_text_lines
 
 # NULL is written with a space inside, which no token split at spaces can hold, so the
 # empty string keeps its own quoted form "" and reads back as the empty string.
@@ -31,6 +36,11 @@ def read_caption_csv(spark: SparkSession, path: str) -> DataFrame:
     for column in ("caption_en", "caption_ar"):
         df = df.withColumn(column, F.col(column).cast("string") if column in df.columns
                            else F.lit(None).cast("string"))
+    return _with_keys(df)
+
+
+def _with_keys(df: DataFrame) -> DataFrame:
+    """``df`` with a ``pair_id`` in file order and revision 1, where it has none."""
     if "pair_id" not in df.columns:
         df = df.withColumn("pair_id", F.monotonically_increasing_id())
     if "revision" not in df.columns:
@@ -38,19 +48,44 @@ def read_caption_csv(spark: SparkSession, path: str) -> DataFrame:
     return df
 
 
-def read_csv_standard(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_csv_standard(spark: SparkSession, path: str) -> DataFrame:
     """CSV files in the common spreadsheet dialect: doubled quotes, quoted line breaks, NA markers as NULL.
 
-    Every column is read as text; a field equal to a missing-value marker (``NA``,
-    ``N/A``, ``null``, empty and the rest of ``NA_MARKERS``) becomes NULL. A file read
-    with ``multi_line`` is not split between tasks, so turn it off for files known to
-    hold no quoted line breaks.
+    Every column is read as text, exactly as written; a field equal to a missing-value
+    marker (``NA``, ``N/A``, ``null``, empty and the rest of ``NA_MARKERS``) becomes NULL.
+    The files are split between tasks, whatever their size. A record that doesn't have the
+    header's number of fields, or whose quote never closes, fails the job with its place.
     """
-    from qalam.sources.export import NA_MARKERS
-
-    df = (spark.read.option("header", "true").option("quote", '"').option("escape", '"')
-          .option("multiLine", str(multi_line).lower()).option("inferSchema", "false").csv(path))
-    return df.select(*[F.when(~F.col(c).isin(*NA_MARKERS), F.col(c)).alias(c) for c in df.columns])
+    header = spark.read.options(header="true", quote='"', escape='"').csv(path).columns
+    fields = [f"_f{i}" for i in range(len(header))]
+    records = assemble_records(read_text_lines(spark, path))
+    parsed = evaluate_once(records, ["line_no", "closed"], _p=F.from_csv(
+        F.regexp_replace("text", r"\r\z", ""), ", ".join(f"{f} STRING" for f in [*fields, "_corrupt"]), STANDARD_OPTIONS))
+    complaint = F.concat(F.lit(f"{path}: the record that begins at line "), F.col("line_no").cast("string"),
+                         F.lit(f" cannot be read as {len(header)} fields"))
+    readable = F.when(F.col("closed") & F.col("_p._corrupt").isNull(), True).otherwise(
+        F.raise_error(complaint).cast("boolean"))
+    return parsed.where(readable).select(
+        *(na_to_null(F.col(f"_p.{f}")).alias(name.lstrip("\ufeff")) for f, name in zip(fields, header, strict=True)))
+
+
+def read_caption_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """A caption table in the spreadsheet dialect, with the columns and types of ``caption_pairs``.
+
+    Columns that the store doesn't have stay text. Timestamps without a zone are UTC.
+    Fails if the header lacks ``caption_en`` or ``caption_ar``, or if a value doesn't fit its type.
+    """
+    df = read_csv_standard(spark, path)
+    missing = [column for column in ("caption_en", "caption_ar") if column not in df.columns]
+    if missing:
+        raise ValueError(f"{path}: the header has no column {' and no column '.join(missing)}")
+    for field in CAPTION_PAIRS_SCHEMA:
+        if field.name in df.columns:
+            text = F.col(field.name)
+            if field.dataType == TimestampType():
+                text = F.when(text.rlike(r"(Z|[+-]\d\d:\d\d)$"), text).otherwise(F.concat(text, F.lit("Z")))
+            df = df.withColumn(field.name, text.cast(field.dataType))
+    return _with_keys(df)
 
 
 def write_csv_lossless(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

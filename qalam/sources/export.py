@@ -133,7 +133,8 @@ def _split(text, options: dict) -> DataFrame:
     return F.from_csv(text, _SCHEMA, options)
 
 
-def _na_to_null(c):
+def na_to_null(c: Column) -> Column:
+    """NULL for a missing-value marker, any other text unchanged."""
     return F.when(~c.isin(*NA_MARKERS), c)
 
 
@@ -146,7 +147,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
     """
     records = assemble_records(normalise_lines(lines))
     parsed = evaluate_once(records, ["file_id", "line_no", "text", "closed"], _p=_split(F.col("text"), STANDARD_OPTIONS))
-    fields = {name: _na_to_null(F.col(f"_p._f{i}")) for i, name in enumerate(HEADER)}
+    fields = {name: na_to_null(F.col(f"_p._f{i}")) for i, name in enumerate(HEADER)}
     out = parsed.select("file_id", "line_no", "text", "closed", *[c.alias(n) for n, c in fields.items()],
                         (F.col("closed") & F.col("_p._corrupt").isNull()).alias("fields_ok"))
     ids_ok = F.lit(True)

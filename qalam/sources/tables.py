@@ -38,16 +38,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def caption_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+def caption_pairs(spark: SparkSession, base_dir: str, spreadsheet: bool = False) -> DataFrame:
     """One row per delivered caption revision (copies included).
 
     ``base_dir`` is a folder holding the Parquet tables, or the path of a caption
-    table in CSV (``.csv``), read with a header and inferred types.
+    table in CSV (``.csv``): read with inferred types and backslash escapes, or with
+    ``spreadsheet`` in the dialect of doubled quotes and quoted line breaks.
     """
     if base_dir.lower().endswith(".csv"):
-        from qalam.sources.csv import read_caption_csv
+        from qalam.sources.csv import read_caption_csv, read_caption_sheet
 
-        return read_caption_csv(spark, base_dir)
+        return (read_caption_sheet if spreadsheet else read_caption_csv)(spark, base_dir)
     return read_table(spark, base_dir, CAPTION_PAIRS)
 
 

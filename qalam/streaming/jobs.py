@@ -2,7 +2,7 @@
 
 Caption jobs read caption_pairs rows as they arrive (Parquet files landing in a
 folder). Snapshot-following jobs (current captions, running keyword counts, running
-mean lengths) keep one state entry per pair and retract superseded revisions.
+mean lengths) keep the latest row of each pair as a table and retract superseded revisions.
 Windowed jobs (keywords per day, volume per hour) drop rows that arrive more than
 24 hours after their window closes, using the row's own arrival time, and emit each
 window once the event-time watermark has passed it; the watermark trails the newest
@@ -12,17 +12,19 @@ late is never dropped by the engine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from qalam.functions.text import utc_date, word_count
+from qalam.functions.text import utc_date
 from qalam.operators.keywords import clean_keywords, top_words
+from qalam.operators.lengths import caption_lengths
+from qalam.operators.snapshot import complete_pairs
 from qalam.sources.export import malformed_records, parse_records, valid_records
 from qalam.sources.tables import CAPTION_PAIRS_SCHEMA
 from qalam.sources.text import file_id_of, number_lines
-from qalam.streaming.latest import revision_changes, unpack
+from qalam.streaming.latest import follow_batch, latest_rows
 from qalam.streaming.sinks import read_batches, write_batch
 
 CAPTION_COLUMNS = CAPTION_PAIRS_SCHEMA.fieldNames()
@@ -48,20 +50,17 @@ def _start(df: DataFrame, each, checkpoint: str, trigger: dict | None, mode: str
 # current snapshot -------------------------------------------------------------------------
 
 def start_current_captions(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Write, per batch, the new current row of every pair whose revision went up."""
-    changes = revision_changes(stream).filter(F.col("sign") == 1)
+    """Keep the current row of every pair, batch by batch."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(unpack(batch).select(*CAPTION_COLUMNS), out, batch_id)
+        follow_batch(batch, out, batch_id)
 
-    return _start(changes, each, checkpoint, trigger)
+    return _start(stream.select(*CAPTION_COLUMNS), each, checkpoint, trigger)
 
 
 def read_current_captions(spark: SparkSession, out: str) -> DataFrame:
-    """The snapshot: per pair_id the highest revision written so far."""
-    rows = read_batches(spark, out, CAPTION_PAIRS_SCHEMA)
-    latest = Window.partitionBy("pair_id").orderBy(F.col("revision").desc())
-    return rows.withColumn("_n", F.row_number().over(latest)).filter("_n = 1").select(*CAPTION_COLUMNS)
+    """The snapshot: per pair_id the highest revision that has arrived."""
+    return latest_rows(spark, out, CAPTION_PAIRS_SCHEMA)
 
 
 # running keyword frequencies --------------------------------------------------------------
@@ -72,19 +71,18 @@ KEYWORD_DELTAS = StructType([StructField("lang", StringType()), StructField("wor
 
 def start_keywords(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Write, per batch, the net change of every clean keyword's frequency (superseded captions retracted)."""
-    changes = revision_changes(stream)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        words = clean_keywords(unpack(batch), keep=("sign",))
+        words = clean_keywords(follow_batch(batch, f"{out}/captions", batch_id), keep=("sign",))
         delta = words.groupBy("lang", "word").agg(F.sum("sign").cast("long").alias("delta"))
-        write_batch(delta.filter(F.col("delta") != 0), out, batch_id)
+        write_batch(delta.filter(F.col("delta") != 0), f"{out}/deltas", batch_id)
 
-    return _start(changes, each, checkpoint, trigger)
+    return _start(stream.select("pair_id", "revision", "caption_en", "caption_ar"), each, checkpoint, trigger)
 
 
 def read_keywords(spark: SparkSession, out: str) -> DataFrame:
     """(lang, word, frequency) of every keyword currently used at least once."""
-    deltas = read_batches(spark, out, KEYWORD_DELTAS)
+    deltas = read_batches(spark, f"{out}/deltas", KEYWORD_DELTAS)
     totals = deltas.groupBy("lang", "word").agg(F.sum("delta").cast("long").alias("frequency"))
     return totals.filter(F.col("frequency") >= 1)
 
@@ -97,24 +95,22 @@ LENGTH_DELTAS = StructType([StructField("pairs", LongType()), StructField("en_wo
 
 def start_mean_lengths(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Write, per batch, the change in complete pairs and in their total word counts."""
-    changes = revision_changes(stream)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        rows = unpack(batch).filter(F.col("caption_en").isNotNull() & F.col("caption_ar").isNotNull())
-        sign = F.col("sign")
-        delta = rows.agg(
-            F.coalesce(F.sum(sign), F.lit(0)).cast("long").alias("pairs"),
-            F.coalesce(F.sum(sign * word_count("caption_en")), F.lit(0)).cast("long").alias("en_words"),
-            F.coalesce(F.sum(sign * word_count("caption_ar")), F.lit(0)).cast("long").alias("ar_words"),
-        )
-        write_batch(delta, out, batch_id)
+        rows = complete_pairs(follow_batch(batch, f"{out}/lengths", batch_id), "en_length", "ar_length")
+        delta = rows.agg(*(F.coalesce(F.sum(value), F.lit(0)).cast("long").alias(name) for name, value in (
+            ("pairs", F.col("sign")), ("en_words", F.col("sign") * F.col("en_length")),
+            ("ar_words", F.col("sign") * F.col("ar_length")))))
+        write_batch(delta, f"{out}/deltas", batch_id)
 
-    return _start(changes, each, checkpoint, trigger)
+    # the counts are all that is kept of a caption
+    lengths = [length.alias(name) for name, length in caption_lengths().items()]
+    return _start(stream.select("pair_id", "revision", *lengths), each, checkpoint, trigger)
 
 
 def read_mean_lengths(spark: SparkSession, out: str) -> DataFrame:
     """One row: complete pairs and their mean whitespace word counts (NULL without pairs)."""
-    sums = read_batches(spark, out, LENGTH_DELTAS).agg(
+    sums = read_batches(spark, f"{out}/deltas", LENGTH_DELTAS).agg(
         F.coalesce(F.sum("pairs"), F.lit(0)).cast("long").alias("pairs"),
         F.sum("en_words").alias("_en"), F.sum("ar_words").alias("_ar"))
     return sums.select("pairs", F.try_divide("_en", "pairs").cast("double").alias("avg_length_en"),

@@ -1,94 +1,70 @@
 """Following the latest revision of every caption pair in a stream.
 
-A stateful operator keyed by ``pair_id`` keeps the current revision of each pair.
-When a batch brings a higher revision it emits two change rows: the superseded row
-with sign -1 and the new row with sign +1, so downstream counts and sums can be
-retracted and re-added. Lower or equal revisions (late arrivals, re-delivered
-copies) change nothing, whatever the arrival order.
-
-Only (pair_id, revision, packed row) cross into Python: the rest of the row travels
-as one JSON text, so nullable numbers and timestamps keep their exact values.
+Each batch is reduced to its highest revision per pair and joined to the rows known
+before it. Pairs whose revision went up are written with the row that they replace, so
+running counts and sums can take the old row out and put the new one in. Lower or equal
+revisions (late arrivals, re-delivered copies) change nothing, whatever the arrival order.
+
+In the output folder, ``changes/batch=N`` holds what batch N changed, and after every
+``FOLD_EVERY`` batches ``folded/through=N`` holds one row per pair, so that neither a batch
+nor a reader goes back further. Only the latest folded table and later changes are in use;
+what is older may be deleted. A batch that runs again sees the rows before it and replaces
+its own output.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
-
-ROW_COLUMNS = ["image_id", "collection_id", "annotator_id", "caption_en", "caption_ar", "translation",
-               "created_at", "ingested_at"]
-
-PACKED = StructType([
-    StructField("image_id", LongType()),
-    StructField("collection_id", IntegerType()),
-    StructField("annotator_id", LongType()),
-    StructField("caption_en", StringType()),
-    StructField("caption_ar", StringType()),
-    StructField("translation", StringType()),
-    StructField("created_us", LongType()),
-    StructField("ingested_us", LongType()),
-])
-
-_STATE = StructType([StructField("revision", IntegerType()), StructField("row", StringType())])
-_CHANGES = StructType([
-    StructField("pair_id", LongType()),
-    StructField("sign", IntegerType()),
-    StructField("revision", IntegerType()),
-    StructField("row", StringType()),
-])
-
-
-def _follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best_revision, best_row = None, None
-    for pdf in batches:
-        if len(pdf):
-            i = pdf["revision"].idxmax()
-            revision = int(pdf.at[i, "revision"])
-            if best_revision is None or revision > best_revision:
-                best_revision, best_row = revision, pdf.at[i, "row"]
-    if best_revision is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and old[0] >= best_revision:
-        return
-    pair_id = int(key[0])
-    rows = []
-    if old is not None:
-        rows.append((pair_id, -1, int(old[0]), old[1]))
-    rows.append((pair_id, 1, best_revision, best_row))
-    state.update((best_revision, best_row))
-    yield pd.DataFrame(rows, columns=["pair_id", "sign", "revision", "row"])
-
-
-def revision_changes(stream: DataFrame) -> DataFrame:
-    """Change rows (pair_id, sign, revision, row) following the latest revision per pair."""
-    packed = F.to_json(F.struct(
-        *[F.col(c) for c in ROW_COLUMNS[:6]],
-        F.unix_micros("created_at").alias("created_us"),
-        F.unix_micros("ingested_at").alias("ingested_us"),
-    ))
-    slim = stream.select("pair_id", "revision", packed.alias("row"))
-    return slim.groupBy("pair_id").applyInPandasWithState(
-        _follow, _CHANGES, _STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-def unpack(changes: DataFrame) -> DataFrame:
-    """Expand change rows back into caption_pairs columns (plus ``sign``)."""
-    row = F.from_json("row", PACKED)
-    return changes.select(
-        "pair_id", "sign", "revision",
-        *[row[c].alias(c) for c in ROW_COLUMNS[:6]],
-        F.timestamp_micros(row["created_us"]).alias("created_at"),
-        F.timestamp_micros(row["ingested_us"]).alias("ingested_at"),
-    )
-
-
-# Ship the state function's code with the task, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from pyspark.sql.types import LongType, StructField, StructType
+
+from qalam.operators.snapshot import current_captions
+from qalam.streaming.sinks import batch_folder, read_batches, write_batch
+
+#: Batches after which the changes are folded into one row per pair.
+FOLD_EVERY = 100
+
+
+def _history(spark: SparkSession, out: str, schema: StructType, before: int) -> DataFrame:
+    """Rows that hold the latest revision of every pair as of the batches below ``before``."""
+    through = before // FOLD_EVERY * FOLD_EVERY - 1
+    changes = read_batches(spark, f"{out}/changes", StructType([*schema, StructField("batch", LongType())]))
+    rows = changes.where((F.col("batch") > through) & (F.col("batch") < before)).drop("batch")
+    if through < 0:
+        return rows
+    return rows.unionByName(spark.read.schema(schema).parquet(f"{out}/folded/through={through}"))
+
+
+def follow_batch(batch: DataFrame, out: str, batch_id: int) -> DataFrame:
+    """Take a batch of rows with ``pair_id``, ``revision`` and values into the history in ``out``.
+
+    Returns the rows that became current with ``sign`` 1 and those they replaced with -1.
+    """
+    spark, schema = batch.sparkSession, batch.schema
+    known = _history(spark, out, schema, batch_id) if batch_id else spark.createDataFrame([], schema)
+    replaced = current_captions(known.join(batch.select("pair_id"), "pair_id", "left_semi"))
+    replaced = replaced.select("pair_id", F.struct(*schema.names).alias("replaced"))
+    changed = (current_captions(batch).join(replaced, "pair_id", "left")
+               .where("replaced is null or revision > replaced.revision"))
+    write_batch(changed, f"{out}/changes", batch_id)
+    if (batch_id + 1) % FOLD_EVERY == 0:
+        written = spark.read.parquet(batch_folder(f"{out}/changes", batch_id)).select(*schema.names)
+        folded = current_captions(_history(spark, out, schema, batch_id).unionByName(written))
+        folded.write.mode("overwrite").parquet(f"{out}/folded/through={batch_id}")
+    rows = spark.read.parquet(batch_folder(f"{out}/changes", batch_id))
+    now = F.struct(F.lit(1).alias("sign"), *schema.names)
+    then = F.struct(F.lit(-1).alias("sign"), *(F.col(f"replaced.{name}").alias(name) for name in schema.names))
+    return rows.select(F.inline(F.when(F.col("replaced").isNull(), F.array(now)).otherwise(F.array(now, then))))
+
+
+def latest_rows(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
+    """The latest revision of every pair that the finished batches brought."""
+    batches = read_batches(spark, f"{out}/changes", StructType([StructField("batch", LongType())]))
+    last = batches.agg(F.max("batch")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], schema)
+    # a folded table is complete once a later batch has begun
+    through = last // FOLD_EVERY * FOLD_EVERY
+    recent = read_batches(spark, f"{out}/changes", StructType([*schema, StructField("batch", LongType())]))
+    recent = recent.where(F.col("batch") >= through).drop("batch")
+    return current_captions(recent.unionByName(_history(spark, out, schema, through)))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from qalam import jobs
-from qalam.plans import exports, quality
+from qalam.plans import exports, lengths, quality
 from qalam.plans.base import current
 from qalam.plans.keywords import ranked_raw_keywords
 from qalam.sources.csv import read_caption_csv, read_csv_lossless, write_csv_lossless
@@ -93,8 +93,6 @@ def test_caption_csv_input(spark, scratch):
         fh.write("image,caption_en,caption_ar\n7,A dog,كلب\n8,,قطة\n9,The cat,\n")
     df = read_caption_csv(spark, path)
     assert dict(df.dtypes)["caption_en"] == "string" and df.count() == 3
-    from qalam.plans import lengths
-
     row = lengths.mean_length_space(spark, path).first()
     assert row["avg_length_en"] == 2.0
 
@@ -133,3 +131,34 @@ def test_files_with_the_same_trailing_number_stay_apart(spark, scratch):
         (folder / name).write_text(f"{name}\nsecond\n")
     ids = {row["value"]: row["file_id"] for row in read_text_lines(spark, str(folder)).where("line_no = 1").collect()}
     assert len(set(ids.values())) == 3 and ids["17.csv"] == 17
+
+
+def test_spreadsheet_captions(spark, scratch, out):
+    path = str(scratch / f"sheet-{uuid.uuid4().hex}.csv")
+    with open(path, "w", encoding="utf-8", newline="") as file:  # made-up captions
+        file.write('pair_id,caption_en,caption_ar,created_at\r\n1,"a ""big"", red\ncar",كلب,2024-01-01 10:00:00.000001\r\n'
+                   '2,NA,قطة,\r\n3," one\r\ntwo","ا ب",2024-01-02 00:00:00\r\n')
+    means = lengths.mean_length_whitespace(spark, path).first()
+    assert (means["avg_length_en"], means["avg_length_ar"]) == (3.0, 1.5)
+    jobs.import_caption_sheet(spark, path, out)
+    rows = {r["pair_id"]: r for r in spark.read.parquet(f"{out}/caption_pairs.parquet").collect()}
+    assert [rows[i]["caption_en"] for i in (1, 2, 3)] == ['a "big", red\ncar', None, " one\r\ntwo"]
+    assert rows[1]["created_at"].microsecond == 1 and rows[2]["created_at"] is None
+
+
+def test_spreadsheet_faults_are_told(spark, scratch):
+    lacking, short = scratch / "lacking.csv", scratch / "short.csv"
+    lacking.write_text("pair_id,caption_en\n1,a\n")
+    short.write_text("caption_en,caption_ar\na,b\nc\n")
+    with pytest.raises(ValueError, match="no column caption_ar"):
+        lengths.mean_length_whitespace(spark, str(lacking))
+    with pytest.raises(Exception, match="line 3 cannot be read as 2 fields"):
+        lengths.mean_length_whitespace(spark, str(short)).collect()
+
+
+def test_keyword_export_writes_nothing_if_one_folder_exists(spark, out):
+    ranked = spark.createDataFrame([("en", "a", 1, 1)], "lang string, word string, frequency bigint, rank int")
+    os.makedirs(f"{out}/ar")
+    with pytest.raises(AnalysisException):
+        jobs.export_keyword_tables(ranked, out)
+    assert os.listdir(out) == ["ar"]

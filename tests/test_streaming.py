@@ -116,3 +116,13 @@ def test_streams_read_a_table_of_several_files(spark, data_dir, scratch):
     means = streams.mean_length_stream(spark, str(table)).first()
     assert [means["avg_length_en"], means["avg_length_ar"]] == pytest.approx(
         list(lengths.mean_length_whitespace(spark, str(table)).first()))
+
+
+def test_folded_history_gives_the_same_snapshot(spark, run, monkeypatch):
+    monkeypatch.setattr("qalam.streaming.latest.FOLD_EVERY", 2)
+    land(spark, f"{run}/landing", [*BATCHES, BATCHES[0], [row(2, 3, "The cat woke up", "استيقظت القطة", 90, 91)]])
+    stream = jobs.caption_stream(spark, f"{run}/landing", max_files_per_trigger=1)
+    jobs.start_current_captions(stream, f"{run}/snap", f"{run}/ck").awaitTermination()
+    assert sorted(os.listdir(f"{run}/snap/folded")) == ["through=1", "through=3"]
+    found = {r["pair_id"]: r["revision"] for r in jobs.read_current_captions(spark, f"{run}/snap").collect()}
+    assert found == {1: 2, 2: 3, 3: 1, 4: 3, 5: 1}
