@@ -8,7 +8,7 @@ the file's earlier splits (a table with one row per split) gives its line number
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qalam.session import pin
@@ -30,10 +30,10 @@ def number_lines(lines: DataFrame) -> DataFrame:
         "file_path", (F.col("_before") + F.col("_seq") - F.col("_first") + 1).cast("int").alias("line_no"), "value")
 
 
-def file_id_of(path) -> "F.Column":
-    """A file's id: its name if that is a number (``9400000000000002.csv``), else a 64-bit hash of its path."""
-    stem = F.regexp_extract(path, r"/([0-9]+)(\.[^/.]*)?$", 1)
-    return F.when(stem != "", stem.try_cast("bigint")).otherwise(F.xxhash64(path))
+def file_id_of(path: Column) -> Column:
+    """A file's id, from its folder ``file_id=2`` or its name ``2.csv``, else a 64-bit hash of its path."""
+    number = F.regexp_extract(path, r"/(?:file_id=([0-9]+)/[^/]*|[0-9]+(?:\.[^/.]*)?)$", 0)
+    return F.coalesce(F.regexp_extract(number, r"^/(?:file_id=)?([0-9]+)", 1).try_cast("bigint"), F.xxhash64(path))
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -126,3 +126,34 @@ def test_folded_history_gives_the_same_snapshot(spark, run, monkeypatch):
     assert sorted(os.listdir(f"{run}/snap/folded")) == ["through=1", "through=3"]
     found = {r["pair_id"]: r["revision"] for r in jobs.read_current_captions(spark, f"{run}/snap").collect()}
     assert found == {1: 2, 2: 3, 3: 1, 4: 3, 5: 1}
+
+
+def test_keywords_by_day_emits_each_day_without_late_rows(spark, run):
+    far = dt.datetime(2999, 1, 1)
+    land(spark, f"{run}/landing", [*BATCHES, [(-1, 1, -1, -1, None, None, None, None, far, far)]])
+    stream = jobs.caption_stream(spark, f"{run}/landing", max_files_per_trigger=1)
+    jobs.start_keywords_by_day(stream, f"{run}/out", f"{run}/ck", k=2).awaitTermination()
+    found = {(r["day"].day, r["lang"], r["rank"]): (r["word"], r["frequency"])
+             for r in jobs.read_keywords_by_day(spark, f"{run}/out").collect()}
+    # the first day has both revisions of pair 2, and one of the two deliveries of pair 3
+    assert {key: value for key, value in found.items() if key[1] == "en"} == {
+        (1, "en", 1): ("car", 2), (1, "en", 2): ("cat", 2), (2, "en", 1): ("birds", 1), (2, "en", 2): ("dog", 1)}
+
+
+def test_export_files_are_read_once_across_restarts(spark, run):
+    def land_file(name, ids):  # made-up export files
+        os.makedirs(f"{run}/landing/{os.path.dirname(name)}", exist_ok=True)
+        with open(f"{run}/landing/{name}", "w", encoding="utf-8") as file:
+            file.write("pair_id,image_id,caption_en,caption_ar\n" + "".join(f'{i},1,"a\nb",c\n' for i in ids) + "x,1,a,b\n")
+
+    def process():
+        stream = jobs.export_file_stream(spark, f"{run}/landing/*")
+        jobs.start_export_files(stream, f"{run}/records", f"{run}/bad", f"{run}/ck").awaitTermination()
+        return sorted((r["file_id"], r["pair_id"]) for r in jobs.read_export_records(spark, f"{run}/records").collect())
+
+    land_file("7.csv", [1, 2])
+    land_file("file_id=8/part.txt", [3])
+    assert process() == [(7, 1), (7, 2), (8, 3)]
+    assert process() == [(7, 1), (7, 2), (8, 3)]
+    land_file("9.csv", [1])
+    assert process() == [(7, 1), (7, 2), (8, 3), (9, 1)]
