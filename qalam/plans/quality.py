@@ -196,9 +196,9 @@ def revision_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     from qalam.operators.snapshot import captions_long
 
-    # copies are identical rows, so a plain distinct keeps one per (pair_id, revision)
-    # and stays a hash aggregation
-    revs = caption_pairs(spark, base_dir).select("pair_id", "revision", "caption_en", "caption_ar").distinct()
+    # one shuffle by pair serves both the distinct, which drops identical copies, and the window
+    revs = (caption_pairs(spark, base_dir).select("pair_id", "revision", "caption_en", "caption_ar")
+            .repartition("pair_id").distinct())
     long = captions_long(revs, ["pair_id", "revision"], drop_null=False)
     before = Window.partitionBy("pair_id", "lang").orderBy("revision")
     paired = long.withColumn("_prev", F.lag("text").over(before)).withColumn(
