@@ -35,9 +35,16 @@ def pass_quality_classifier(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without the lines that ten or more of them share; ``n_chars`` follows the text."""
+    """Documents without the lines that ten or more of them share; ``n_chars`` follows the text.
+
+    A group of near duplicates counts as one document. Otherwise every copy of a text with
+    ten copies would lose all its lines, and none would be left to keep.
+    """
     index = line_dedup.LineIndex(spark, f"{checkpoint_root(spark)}/line-index-{uuid.uuid4()}")
+    copies = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
+    # copies are taken out again, not left out, so that the index knows their lines as rare ones
     index.insert(docs)
+    index.delete(docs.join(copies, "doc_id", "left_semi"))
     kept = index.drop_lines(docs)
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))

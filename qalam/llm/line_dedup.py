@@ -126,7 +126,7 @@ class LineIndex:
         Adds ``n_lines`` (before dropping) and ``n_dropped``; columns of those names are
         replaced and all others kept. Lines are split at line feeds. A null or empty text is
         one empty line and becomes an empty text; blank lines always stay. The documents
-        must be in the index. Repeated rows are treated alike.
+        must be in the index, or have left it with the last change. Repeated rows are treated alike.
         """
         filters = self._table("filters", _FILTERS)
         sizes = filters.select("shard", F.length("filter").alias("bytes")).collect()  # a row per shard
