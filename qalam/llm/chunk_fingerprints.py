@@ -4,7 +4,8 @@ A gear hash of the last bytes decides where a chunk ends, so an insertion or del
 the boundaries near it and leaves the others at the same content. Chunk lengths are
 normalised: up to the usual length a boundary needs more zero bits of the hash, beyond it
 fewer. The share of one document's chunks, by length, that another one has tells how much
-of it the other contains.
+of it the other contains. Texts of a few dozen bytes have so few chunks that an edit can
+change them all, which gives a share of 0.
 """
 
 from __future__ import annotations
@@ -19,9 +20,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Shortest, usual and longest chunk in bytes.
-LENGTHS = (16, 48, 256)
+LENGTHS = (8, 16, 64)
 #: Zero bits of the hash that end a chunk before and beyond the usual length.
-ZERO_BITS = (7, 4)
+ZERO_BITS = (5, 3)
 
 _DIGEST = 10  # hexadecimal digits of a chunk's digest, followed by three of its length
 _GEAR = np.array([random.Random(byte).getrandbits(32) for byte in range(256)], np.uint32)

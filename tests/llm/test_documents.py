@@ -155,6 +155,14 @@ def test_chunks_join_to_the_text_and_survive_an_insertion():
     assert len(set(chunks) - set(shifted)) <= 5
 
 
+def test_short_texts_share_chunks_with_their_edited_ones():
+    chance = random.Random(7)
+    halves = ["".join(chance.choices("abcdefgh ", k=40)) for _ in range(300)]
+    edited = [(set(chunk_fingerprints.chunks((a + b).encode())), set(chunk_fingerprints.chunks((a + c).encode())))
+              for a, b, c in zip(halves[::3], halves[1::3], halves[2::3], strict=True)]
+    assert sum(not one.isdisjoint(other) for one, other in edited) >= 80
+
+
 def test_containment(spark):
     chance = random.Random(8)
     one, two = (" ".join(f"{chance.getrandbits(24):x}" for _ in range(300)) for _ in range(2))
