@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from qalam.llm import (
     compression_classifier,
+    fill_in_middle,
     line_dedup,
     packing,
     pieces,
@@ -22,11 +23,15 @@ from qalam.llm import (
     simhash,
     token_counts,
     token_files,
+    url_rules,
 )
 from qalam.operators.ordering import running_total
 from qalam.session import checkpoint_root
 
 SHARDS = 8
+#: Which sites and which of their languages go into the corpus: (host, path, verdict).
+SITE_RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+              ("com", "/fr/", "allow"), ("com", "/de/", "block"))
 
 
 def _tokenizer(name: str) -> str:
@@ -114,3 +119,18 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     model = compression_classifier.fit_classifier(docs, labels.where(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), model.score_column("text").alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page's url is allowed, and the rule that decides it."""
+    rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(spark.read.parquet(f"{base_dir}/pages.parquet"), rules)
+
+
+def rearranged_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every text rearranged for learning to fill in the middle, and the text restored from it, as digests."""
+    arranged = fill_in_middle.fill_in_middle(_documents(spark, base_dir))
+    return arranged.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored_text().cast("binary"), 256).alias("restored_sha256"))
