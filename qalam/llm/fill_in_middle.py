@@ -24,10 +24,10 @@ ADDED = "n long, form string, prefix_chars long, middle_chars long, output strin
 
 def _check_marks(marks: tuple[str, str, str]) -> None:
     """Marks that could overlap would leave open where a text was cut."""
-    for one in marks:
-        for other in marks:
-            overlap = any(one.endswith(other[:n]) for n in range(1, len(other) + (one != other)))
-            if not one or overlap or (one is not other and one in other):
+    for i, one in enumerate(marks):
+        for j, other in enumerate(marks):
+            overlap = any(one.endswith(other[:n]) for n in range(1, len(other)))
+            if not one or overlap or (i != j and one in other):
                 raise ValueError(f"the marks {one!r} and {other!r} could be confused")
 
 

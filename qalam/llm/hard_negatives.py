@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from qalam.operators.ordering import top_k
 from qalam.session import pin
 
-#: Codes of one vector; each leaves about 0.6 of the length that the one before left.
+#: Codes of one vector; each leaves about two thirds of the length that the one before left.
 CODES = 4
 #: Rows that one task holds in memory. Every lane receives all anchors.
 LANE_ROWS = 32_768
