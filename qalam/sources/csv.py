@@ -18,6 +18,8 @@ from qalam.sources.export import STANDARD_OPTIONS, assemble_records, na_to_null
 from qalam.sources.tables import CAPTION_PAIRS_SCHEMA
 from qalam.sources.text import read_text_lines
 
+CAPTION_COLUMNS = ("caption_en", "caption_ar")
+
 # NULL is written with a space inside, which no token split at spaces can hold, so the
 # empty string keeps its own quoted form "" and reads back as the empty string.
 LOSSLESS_WRITE = {"header": "true", "quoteAll": "true", "quote": '"', "escape": '"', "nullValue": "no value",
@@ -29,14 +31,18 @@ LOSSLESS_READ = {"header": "true", "quote": '"', "escape": '"', "multiLine": "tr
 def read_caption_csv(spark: SparkSession, path: str) -> DataFrame:
     """A caption table in CSV with a header: types inferred, caption columns nullable strings.
 
-    Other columns pass through. A table without ``pair_id`` gets one in file order
+    Fails if the header lacks ``caption_en`` or ``caption_ar``. Other columns pass through. A table without ``pair_id`` gets one in file order
     and one without ``revision`` counts every row as revision 1.
     """
     df = spark.read.csv(path, header=True, inferSchema=True)
-    for column in ("caption_en", "caption_ar"):
-        df = df.withColumn(column, F.col(column).cast("string") if column in df.columns
-                           else F.lit(None).cast("string"))
-    return _with_keys(df)
+    _check_captions(df, path)
+    return _with_keys(df.withColumns({column: F.col(column).cast("string") for column in CAPTION_COLUMNS}))
+
+
+def _check_captions(df: DataFrame, path: str) -> None:
+    missing = [column for column in CAPTION_COLUMNS if column not in df.columns]
+    if missing:
+        raise ValueError(f"{path}: the header has no column {' and no column '.join(missing)}")
 
 
 def _with_keys(df: DataFrame) -> DataFrame:
@@ -76,9 +82,7 @@ def read_caption_sheet(spark: SparkSession, path: str) -> DataFrame:
     Fails if the header lacks ``caption_en`` or ``caption_ar``, or if a value doesn't fit its type.
     """
     df = read_csv_standard(spark, path)
-    missing = [column for column in ("caption_en", "caption_ar") if column not in df.columns]
-    if missing:
-        raise ValueError(f"{path}: the header has no column {' and no column '.join(missing)}")
+    _check_captions(df, path)
     for field in CAPTION_PAIRS_SCHEMA:
         if field.name in df.columns:
             text = F.col(field.name)

@@ -23,7 +23,7 @@ from qalam.operators.lengths import caption_lengths
 from qalam.operators.snapshot import complete_pairs
 from qalam.sources.export import malformed_records, parse_records, valid_records
 from qalam.sources.tables import CAPTION_PAIRS_SCHEMA
-from qalam.sources.text import file_id_of, number_lines
+from qalam.sources.text import number_lines
 from qalam.streaming.latest import follow_batch, latest_rows
 from qalam.streaming.sinks import read_batches, write_batch
 
@@ -195,9 +195,7 @@ def start_export_files(stream: DataFrame, records_out: str, quarantine_out: str,
     """Parse each batch of landed files; append good records and quarantine malformed ones."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        numbered = number_lines(batch)
-        lines = numbered.select(file_id_of(F.col("file_path")).alias("file_id"), "line_no", "value")
-        parsed = parse_records(lines).persist()
+        parsed = parse_records(number_lines(batch)).persist()
         write_batch(valid_records(parsed), records_out, batch_id)
         write_batch(malformed_records(parsed), quarantine_out, batch_id)
         parsed.unpersist()

@@ -103,12 +103,12 @@ def test_standard_and_default_readers_on_files(spark, scratch):
 
     path = scratch / "dialects.csv"
     # a made-up file with quoted commas, doubled quotes, markers and a quoted line break
-    path.write_text('id,a,b\n1,"x, y",p\n2,"say ""hi"", ok",q\n3,NA,r\n4,,s\n5,"",t\n6,"two\nlines",u\n',
+    path.write_text('id,caption_en,caption_ar\n1,"x, y",p\n2,"say ""hi"", ok",q\n3,NA,r\n4,,s\n5,"",t\n6,"two\nlines",u\n',
                     encoding="utf-8")
-    std = {r["id"]: r["a"] for r in read_csv_standard(spark, str(path)).collect()}
+    std = {r["id"]: r["caption_en"] for r in read_csv_standard(spark, str(path)).collect()}
     assert std == {"1": "x, y", "2": 'say "hi", ok', "3": None, "4": None, "5": None, "6": "two\nlines"}
     default = read_caption_csv(spark, str(path)).collect()
-    a = [r["a"] for r in default]
+    a = [r["caption_en"] for r in default]
     assert "NA" in a and "two\nlines" not in a and len(default) == 7
 
 

@@ -73,8 +73,8 @@ def test_export_files_parse_like_the_lines_table(spark, data_dir, out):
     files = f"{out}/files"
     for fid in [r[0] for r in lines.select("file_id").distinct().collect()]:
         values = [r[0] for r in lines.filter(f"file_id = {fid}").orderBy("line_no").select("value").collect()]
-        os.makedirs(files, exist_ok=True)
-        with open(f"{files}/{fid}.csv", "w", encoding="utf-8", newline="") as fh:
+        os.makedirs(f"{files}/file_id={fid}")
+        with open(f"{files}/file_id={fid}/captions.csv", "w", encoding="utf-8", newline="") as fh:
             fh.write("\n".join(values))
     read_back = read_text_lines(spark, files)
     # a file ending in a line feed has no empty last line for a text reader
@@ -82,8 +82,8 @@ def test_export_files_parse_like_the_lines_table(spark, data_dir, out):
     jobs.write_export_records(read_back, f"{out}/records", f"{out}/quarantine")
     assert rows_of(spark.read.parquet(f"{out}/records")) == rows_of(exports.export_csv_records(spark, base))
     # the export analyses also run straight on the files
-    assert rows_of(exports.export_csv_records(spark, f"{files}/*.csv")) == rows_of(exports.export_csv_records(spark, base))
-    assert rows_of(exports.mean_length_whitespace_export(spark, f"{files}/*.csv")) == rows_of(
+    assert rows_of(exports.export_csv_records(spark, f"{files}/*/*.csv")) == rows_of(exports.export_csv_records(spark, base))
+    assert rows_of(exports.mean_length_whitespace_export(spark, f"{files}/*/*.csv")) == rows_of(
         exports.mean_length_whitespace_export(spark, base))
 
 
@@ -99,10 +99,10 @@ def test_caption_csv_input(spark, scratch):
 
 def test_line_numbers_across_many_splits_of_one_file(spark, scratch):
     # one made-up file of 20,000 lines read in many small splits
-    folder = scratch / f"split-{uuid.uuid4().hex}"
-    folder.mkdir()
+    folder = scratch / f"split-{uuid.uuid4().hex}" / "file_id=700"
+    folder.mkdir(parents=True)
     lines = [f"line {i} " + "x" * (i % 37) for i in range(1, 20_001)]
-    (folder / "700.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    (folder / "lines.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
     try:
@@ -124,13 +124,25 @@ def test_keyword_csv_keeps_words_that_look_like_null_markers(spark, scratch):
     assert sorted(found, key=repr) == sorted(words, key=repr)
 
 
-def test_files_with_the_same_trailing_number_stay_apart(spark, scratch):
-    folder = scratch / "same-number"
-    folder.mkdir()
-    for name in ("shop_2024.csv", "news_2024.csv", "17.csv"):  # made-up export files
-        (folder / name).write_text(f"{name}\nsecond\n")
-    ids = {row["value"]: row["file_id"] for row in read_text_lines(spark, str(folder)).where("line_no = 1").collect()}
-    assert len(set(ids.values())) == 3 and ids["17.csv"] == 17
+def test_files_with_the_same_name_stay_apart(spark, scratch):
+    header = "pair_id,image_id,caption_en,caption_ar\n"
+    folder = scratch / "same-name"
+    for place, first in (("mon", 1), ("tue", 4), ("file_id=8", 7)):  # made-up export files
+        (folder / place).mkdir(parents=True)
+        (folder / place / "17.csv").write_text(header + "".join(f'{first + i},5,"a\nb",c\n' for i in range(3)))
+    records = exports.export_csv_records(spark, f"{folder}/*/*.csv").collect()
+    assert sorted(row["pair_id"] for row in records) == list(range(1, 10))
+    assert len({row["file_id"] for row in records}) == 3
+    assert {row["pair_id"] for row in records if row["file_id"] == 8} == {7, 8, 9}
+
+
+def test_parts_of_one_export_file(spark, scratch):
+    folder = scratch / "parts" / "file_id=3"
+    folder.mkdir(parents=True)
+    (folder / "part-0.txt").write_text('pair_id,image_id,caption_en,caption_ar\n1,5,"a\n')
+    (folder / "part-1.txt").write_text('b",c\n2,5,d,e\n')
+    records = exports.export_csv_records(spark, f"{scratch}/parts/*/*").collect()
+    assert sorted(map(tuple, records)) == [(3, 2, 1, 5, "a\nb", "c"), (3, 4, 2, 5, "d", "e")]
 
 
 def test_spreadsheet_captions(spark, scratch, out):
@@ -150,8 +162,9 @@ def test_spreadsheet_faults_are_told(spark, scratch):
     lacking, short = scratch / "lacking.csv", scratch / "short.csv"
     lacking.write_text("pair_id,caption_en\n1,a\n")
     short.write_text("caption_en,caption_ar\na,b\nc\n")
-    with pytest.raises(ValueError, match="no column caption_ar"):
-        lengths.mean_length_whitespace(spark, str(lacking))
+    for mean_length in (lengths.mean_length_whitespace, lengths.mean_length_space):
+        with pytest.raises(ValueError, match="no column caption_ar"):
+            mean_length(spark, str(lacking))
     with pytest.raises(Exception, match="line 3 cannot be read as 2 fields"):
         lengths.mean_length_whitespace(spark, str(short)).collect()
 

@@ -140,20 +140,32 @@ def test_keywords_by_day_emits_each_day_without_late_rows(spark, run):
         (1, "en", 1): ("car", 2), (1, "en", 2): ("cat", 2), (2, "en", 1): ("birds", 1), (2, "en", 2): ("dog", 1)}
 
 
+def land_export(run, name, ids):
+    """A made-up export file with one malformed record."""
+    os.makedirs(f"{run}/landing/{os.path.dirname(name)}", exist_ok=True)
+    with open(f"{run}/landing/{name}", "w", encoding="utf-8") as file:
+        file.write("pair_id,image_id,caption_en,caption_ar\n" + "".join(f'{i},1,"a\nb",c\n' for i in ids) + "x,1,a,b\n")
+
+
+def process_exports(spark, run, files=1):
+    stream = jobs.export_file_stream(spark, f"{run}/landing/*", max_files_per_trigger=files)
+    jobs.start_export_files(stream, f"{run}/records", f"{run}/bad", f"{run}/ck").awaitTermination()
+    return sorted((r["file_id"], r["pair_id"]) for r in jobs.read_export_records(spark, f"{run}/records").collect())
+
+
 def test_export_files_are_read_once_across_restarts(spark, run):
-    def land_file(name, ids):  # made-up export files
-        os.makedirs(f"{run}/landing/{os.path.dirname(name)}", exist_ok=True)
-        with open(f"{run}/landing/{name}", "w", encoding="utf-8") as file:
-            file.write("pair_id,image_id,caption_en,caption_ar\n" + "".join(f'{i},1,"a\nb",c\n' for i in ids) + "x,1,a,b\n")
-
-    def process():
-        stream = jobs.export_file_stream(spark, f"{run}/landing/*")
-        jobs.start_export_files(stream, f"{run}/records", f"{run}/bad", f"{run}/ck").awaitTermination()
-        return sorted((r["file_id"], r["pair_id"]) for r in jobs.read_export_records(spark, f"{run}/records").collect())
-
-    land_file("7.csv", [1, 2])
-    land_file("file_id=8/part.txt", [3])
-    assert process() == [(7, 1), (7, 2), (8, 3)]
-    assert process() == [(7, 1), (7, 2), (8, 3)]
-    land_file("9.csv", [1])
-    assert process() == [(7, 1), (7, 2), (8, 3), (9, 1)]
+    land_export(run, "file_id=7/part.txt", [1, 2])
+    land_export(run, "file_id=8/part.txt", [3])
+    assert process_exports(spark, run) == [(7, 1), (7, 2), (8, 3)]
+    assert process_exports(spark, run) == [(7, 1), (7, 2), (8, 3)]
+    land_export(run, "file_id=9/part.txt", [1])
+    assert process_exports(spark, run) == [(7, 1), (7, 2), (8, 3), (9, 1)]
+
+
+@pytest.mark.parametrize("files", [1, 8])
+def test_export_files_with_the_same_name(spark, run, files):
+    land_export(run, "mon/17.csv", [1, 2, 3])
+    land_export(run, "tue/17.csv", [1, 2, 3])
+    found = process_exports(spark, run, files)
+    assert sorted(pair for _, pair in found) == [1, 1, 2, 2, 3, 3] and len(set(found)) == 6
+    assert spark.read.parquet(f"{run}/bad").count() == 2
