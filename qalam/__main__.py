@@ -7,6 +7,9 @@
     python -m qalam import-captions --input CSV --output DIR [--overwrite]
     python -m qalam validate --input DIR --clean PATH --quarantine PATH [--overwrite]
     python -m qalam parse-exports --input DIR [--files] --records PATH --quarantine PATH [--overwrite]
+    python -m qalam load-exports --input DIR --quarantine PATH [--overwrite]
+    python -m qalam index-images --input DIR --output DIR [--overwrite]
+    python -m qalam find-images --index DIR [--en WORD ...] [--ar WORD ...]
     python -m qalam stream JOB --landing DIR --output DIR --checkpoint DIR [--every 1 minute]
     python -m qalam stream-result JOB --output DIR --to PATH
 
@@ -18,13 +21,16 @@ The master and resources come from spark-submit or the environment.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from qalam import jobs
+from qalam.operators.search import search, write_index
 from qalam.plans import quality
 from qalam.plans.base import current
 from qalam.plans.catalog import analyses
 from qalam.plans.keywords import ranked_raw_keywords
+from qalam.plans.search import image_search_index
 from qalam.session import build_session
 from qalam.sources.csv import write_csv_lossless
 from qalam.sources.tables import export_lines
@@ -77,6 +83,18 @@ def _parser() -> argparse.ArgumentParser:
     exp.add_argument("--records", required=True)
     exp.add_argument("--quarantine", required=True)
     exp.add_argument("--overwrite", action="store_true")
+    load = sub.add_parser("load-exports", help="add new caption pairs of the partner's export files to the store")
+    load.add_argument("--input", required=True, help="folder of tables; caption_pairs receives the new pairs")
+    load.add_argument("--quarantine", required=True)
+    load.add_argument("--overwrite", action="store_true", help="replace the quarantine of an earlier run")
+    idx = sub.add_parser("index-images", help="write the search index of images by caption keyword")
+    idx.add_argument("--input", required=True)
+    idx.add_argument("--output", required=True)
+    idx.add_argument("--overwrite", action="store_true")
+    find = sub.add_parser("find-images", help="show the images that fit best to some keywords")
+    find.add_argument("--index", required=True)
+    find.add_argument("--en", nargs="*", default=[], help="English keywords")
+    find.add_argument("--ar", nargs="*", default=[], help="Arabic keywords")
     st = sub.add_parser("stream", help="run a streaming job over a landing folder")
     st.add_argument("job", choices=sorted(STREAMS))
     st.add_argument("--landing", required=True)
@@ -131,6 +149,12 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "validate":
         checked = quality.validation_reasons(current(spark, args.input, *quality.CURRENT_COLUMNS[2:]))
         jobs.write_validation(checked, args.clean, args.quarantine, mode=_mode(args))
+    elif args.command == "load-exports":
+        jobs.load_partner_captions(spark, args.input, args.quarantine, dt.datetime.now(dt.timezone.utc), mode=_mode(args))
+    elif args.command == "index-images":
+        write_index(image_search_index(spark, args.input), "image_id", args.output, mode=_mode(args))
+    elif args.command == "find-images":
+        search(spark, args.index, "image_id", {"en": args.en, "ar": args.ar}).show(truncate=False)
     elif args.command == "stream":
         _start_stream(spark, args)
     elif args.command == "stream-result":

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalam.operators.snapshot import LANG_COLUMNS
+from qalam.plans.exports import judge_partner_records, new_partner_pairs
 from qalam.sources.csv import read_caption_sheet, read_csv_lossless, write_csv_lossless
 from qalam.sources.export import malformed_records, parse_records, valid_records
-from qalam.sources.tables import CAPTION_PAIRS, table_path
+from qalam.sources.tables import CAPTION_PAIRS, CAPTION_PAIRS_SCHEMA, table_path
 
 KEYWORD_TABLE_SCHEMA = "word STRING, frequency BIGINT, rank INT"
 
@@ -66,3 +69,21 @@ def write_export_records(lines: DataFrame, records_path: str, quarantine_path: s
     valid_records(parsed).write.mode(mode).parquet(records_path)
     malformed_records(parsed).write.mode(mode).parquet(quarantine_path)
     parsed.unpersist()
+
+
+def load_partner_captions(spark: SparkSession, base_dir: str, quarantine_path: str, loaded_at: dt.datetime,
+                          mode: str = "errorifexists") -> None:
+    """Add the new complete pairs of the export files in ``base_dir`` to its caption store, as revision 1.
+
+    All other records go to quarantine with the reason. Pairs that were loaded are in the store
+    from then on, so another run on the same files adds nothing, and a run after one that
+    broke off adds what was missing.
+    """
+    judged = judge_partner_records(spark, base_dir)
+    known = {"revision": F.lit(1), "created_at": F.lit(loaded_at), "ingested_at": F.lit(loaded_at)}
+    pairs = new_partner_pairs(spark, base_dir, judged).withColumns(known)
+    rows = pairs.select(*((F.col(field.name) if field.name in pairs.columns else F.lit(None)).cast(field.dataType).alias(field.name)
+                          for field in CAPTION_PAIRS_SCHEMA))
+    judged.where("reason is not null").select("file_id", "line_no", "text", "reason").write.mode(mode).parquet(quarantine_path)
+    if not rows.isEmpty():
+        rows.write.mode("append").parquet(table_path(base_dir, CAPTION_PAIRS))

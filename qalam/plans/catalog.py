@@ -2,9 +2,21 @@
 
 from __future__ import annotations
 
-from qalam.plans import exports, keywords, lengths, quality, similarity, sketches, streams, tfidf, tokens
+from qalam.plans import (
+    exports,
+    keywords,
+    lengths,
+    quality,
+    search,
+    similarity,
+    sketches,
+    streams,
+    tfidf,
+    tokens,
+    translation,
+)
 
-_MODULES = (quality, keywords, lengths, tfidf, exports, tokens, sketches, similarity, streams)
+_MODULES = (quality, keywords, lengths, tfidf, exports, tokens, sketches, similarity, translation, search, streams)
 
 
 def analyses() -> dict:

@@ -164,12 +164,16 @@ def valid_records(parsed: DataFrame) -> DataFrame:
                        F.col("image_id").cast("bigint").alias("image_id"), "caption_en", "caption_ar")
 
 
+def fault() -> Column:
+    """Why a parsed record is malformed; NULL for a good one."""
+    return (F.when(~F.col("closed"), "unclosed_quote").when(~F.col("fields_ok"), "field_count")
+            .when(~F.col("ids_ok"), "non_integer_id"))
+
+
 def malformed_records(parsed: DataFrame) -> DataFrame:
     """Quarantine: (file_id, line_no, text, reason) of every record that is not returned."""
-    reason = (F.when(~F.col("closed"), "unclosed_quote").when(~F.col("fields_ok"), "field_count")
-              .otherwise("non_integer_id"))
     return parsed.filter(~(F.col("fields_ok") & F.col("ids_ok"))).select(
-        "file_id", "line_no", "text", reason.alias("reason"))
+        "file_id", "line_no", "text", fault().alias("reason"))
 
 
 def parse_lines_default(lines: DataFrame) -> DataFrame:
