@@ -10,6 +10,7 @@
     python -m qalam load-exports --input DIR --quarantine PATH [--overwrite]
     python -m qalam index-images --input DIR --output DIR [--overwrite]
     python -m qalam find-images --index DIR [--en WORD ...] [--ar WORD ...]
+    python -m qalam topics --input DIR --output PATH --words PATH [--overwrite]
     python -m qalam stream JOB --landing DIR --output DIR --checkpoint DIR [--every 1 minute]
     python -m qalam stream-result JOB --output DIR --to PATH
 
@@ -31,6 +32,7 @@ from qalam.plans.base import current
 from qalam.plans.catalog import analyses
 from qalam.plans.keywords import ranked_raw_keywords
 from qalam.plans.search import image_search_index
+from qalam.plans.topics import captions_with_topics
 from qalam.session import build_session
 from qalam.sources.csv import write_csv_lossless
 from qalam.sources.tables import export_lines
@@ -95,6 +97,11 @@ def _parser() -> argparse.ArgumentParser:
     find.add_argument("--index", required=True)
     find.add_argument("--en", nargs="*", default=[], help="English keywords")
     find.add_argument("--ar", nargs="*", default=[], help="Arabic keywords")
+    topics = sub.add_parser("topics", help="group caption pairs into ten topics and list their heaviest words")
+    topics.add_argument("--input", required=True)
+    topics.add_argument("--output", required=True)
+    topics.add_argument("--words", required=True)
+    topics.add_argument("--overwrite", action="store_true")
     st = sub.add_parser("stream", help="run a streaming job over a landing folder")
     st.add_argument("job", choices=sorted(STREAMS))
     st.add_argument("--landing", required=True)
@@ -155,6 +162,8 @@ def main(argv: list[str] | None = None) -> int:
         write_index(image_search_index(spark, args.input), "image_id", args.output, mode=_mode(args))
     elif args.command == "find-images":
         search(spark, args.index, "image_id", {"en": args.en, "ar": args.ar}).show(truncate=False)
+    elif args.command == "topics":
+        jobs.write_topics(captions_with_topics(spark, args.input), args.output, args.words, mode=_mode(args))
     elif args.command == "stream":
         _start_stream(spark, args)
     elif args.command == "stream-result":

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalam.operators.snapshot import LANG_COLUMNS
+from qalam.operators.topics import topic_words
 from qalam.plans.exports import judge_partner_records, new_partner_pairs
 from qalam.sources.csv import read_caption_sheet, read_csv_lossless, write_csv_lossless
 from qalam.sources.export import malformed_records, parse_records, valid_records
@@ -87,3 +88,9 @@ def load_partner_captions(spark: SparkSession, base_dir: str, quarantine_path: s
     judged.where("reason is not null").select("file_id", "line_no", "text", "reason").write.mode(mode).parquet(quarantine_path)
     if not rows.isEmpty():
         rows.write.mode("append").parquet(table_path(base_dir, CAPTION_PAIRS))
+
+
+def write_topics(captions: DataFrame, topics_path: str, words_path: str, mode: str = "errorifexists") -> None:
+    """Write the topic of every caption pair, and the ten heaviest words of each topic and language."""
+    captions.select("pair_id", "topic").write.mode(mode).parquet(topics_path)
+    topic_words(captions).write.mode(mode).parquet(words_path)

@@ -83,8 +83,13 @@ def clean_keywords(current: DataFrame, keep=("pair_id",), min_length: int | None
     return drop_stop_words(clean_words(current, keep), CLEAN_STOP_LISTS, min_length)
 
 
-def clean_keyword_set(lang: str, text: str) -> Column:
-    """The distinct words of one caption that ``clean_keywords`` gives for it, as an array."""
+def clean_keyword_list(lang: str, text: str) -> Column:
+    """The words of one caption that ``clean_keywords`` gives for it, in order, as an array."""
     stop_words = stop_list(CLEAN_STOP_LISTS[lang])
-    words = F.array_distinct(tokenize_whitespace(clean_text(text)))
-    return F.filter(words, lambda word: script_matches(F.lit(lang), word) & ~word.isin(*stop_words))
+    return F.filter(tokenize_whitespace(clean_text(text)),
+                    lambda word: script_matches(F.lit(lang), word) & ~word.isin(*stop_words))
+
+
+def clean_keyword_set(lang: str, text: str) -> Column:
+    """The distinct words of ``clean_keyword_list``."""
+    return F.array_distinct(clean_keyword_list(lang, text))

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from qalam.operators.evaluate import evaluate_once
 from qalam.operators.lengths import LENGTH_COLUMNS, caption_lengths
-from qalam.operators.snapshot import complete_pairs, current_captions
+from qalam.operators.snapshot import both_present, complete_pairs, current_captions
 from qalam.sources.tables import caption_pairs
 
 
@@ -34,6 +35,12 @@ def current_values(spark: SparkSession, base_dir: str, *columns: str, spreadshee
     return current_captions(evaluate_once(caption_pairs(spark, base_dir, spreadsheet), keep, **values))
 
 
+def complete_values(spark: SparkSession, base_dir: str, *columns: str, **values: Column) -> DataFrame:
+    """Like ``current_values``, for pairs whose latest revision has both captions."""
+    present = {name: F.when(both_present(), value) for name, value in values.items()}
+    return current_values(spark, base_dir, *columns, **present).where(F.col(next(iter(values))).isNotNull())
+
+
 def complete_lengths(spark: SparkSession, base_dir: str, *columns: str, measure: str = "words",
                      spreadsheet: bool = False) -> DataFrame:
     """``en_length`` and ``ar_length`` of current pairs with both captions present."""

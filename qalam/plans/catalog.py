@@ -13,10 +13,12 @@ from qalam.plans import (
     streams,
     tfidf,
     tokens,
+    topics,
     translation,
 )
 
-_MODULES = (quality, keywords, lengths, tfidf, exports, tokens, sketches, similarity, translation, search, streams)
+_MODULES = (quality, keywords, lengths, tfidf, exports, tokens, sketches, similarity, translation, search, topics,
+            streams)
 
 
 def analyses() -> dict:

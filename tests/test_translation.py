@@ -62,3 +62,20 @@ def test_any_division_into_blocks_gives_the_same_scores(spark, data_dir, monkeyp
 def test_no_pairs_to_learn_from(spark, scratch):
     base = write_caption_pairs(spark, scratch / "untranslated", [(1, "a dog", None), (2, "the", "كلب")])
     assert translation.translation_fit(spark, base).count() == 0
+
+
+def test_bleu_by_hand(spark, scratch):
+    # made-up captions of image 1: two references, one candidate of five words
+    base = scratch / "bleu"
+    rows = [(1, "ا ب ج د", "human"), (2, "ا ا ب", "human"), (3, "ا ا ب ج ج", "machine"), (4, "ا", "post_edited"), (5, "", "machine")]
+    known = spark.read.parquet(f"{write_caption_pairs(spark, base, [(i, None, text) for i, text, _ in rows])}/caption_pairs.parquet")
+    kinds = spark.createDataFrame([(i, kind) for i, _, kind in rows], "pair_id long, translation string")
+    known.drop("translation").join(kinds, "pair_id").withColumn("image_id", known["pair_id"] * 0 + 1).write.parquet(
+        f"{base}/one_image/caption_pairs.parquet")
+    machine, edited = translation.translation_bleu(spark, f"{base}/one_image").orderBy("translation").collect()
+    # both words ا count since one reference has two; ج counts once; runs: ا ا, ا ب, ب ج of four; ا ا ب, ا ب ج of three
+    assert list(machine)[2:7] == [1, 4 / 5, 3 / 4, 2 / 3, 0.0]
+    assert (machine["brevity_penalty"], machine["bleu"]) == (1.0, 0.0)
+    # the closest reference of one word has three
+    assert list(edited)[2:7] == [1, 1.0, None, None, None]
+    assert edited["brevity_penalty"] == pytest.approx(math.exp(1 - 3)) and edited["bleu"] == 0.0
