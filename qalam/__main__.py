@@ -47,6 +47,7 @@ STREAMS = {
     "mean-lengths": (streaming.start_mean_lengths, streaming.read_mean_lengths),
     "keywords-by-day": (streaming.start_keywords_by_day, streaming.read_keywords_by_day),
     "volume-by-hour": (streaming.start_volume_by_hour, streaming.read_volume_by_hour),
+    "annotator-sessions": (streaming.start_annotator_sessions, streaming.read_annotator_sessions),
     "export-files": (streaming.start_export_files, streaming.read_export_records),
 }
 

@@ -17,7 +17,7 @@ from qalam.operators.keywords import top_words, word_script
 from qalam.operators.tfidf import smooth_idf_plus_one
 from qalam.session import pin
 
-SLOTS = 1 << 18
+SLOTS = 1 << 16
 
 
 def assign_topics(texts: DataFrame, topics: int = 10, iterations: int = 50, seed: int = 1) -> DataFrame:

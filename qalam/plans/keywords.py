@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from qalam.functions.text import clean_text, tokenize_whitespace, utc_month
+from qalam.functions.text import clean_text, tokenize_whitespace, utc_date, utc_month
+from qalam.operators import bursts
 from qalam.operators.keywords import (
     CLEAN_STOP_LISTS,
     RAW_STOP_LISTS,
@@ -15,13 +16,18 @@ from qalam.operators.keywords import (
     drop_stop_words,
     is_stop_word,
     raw_tokens,
+    script_matches,
     top_words,
     word_frequency,
     word_script,
 )
 from qalam.operators.evaluate import evaluate_once
 from qalam.operators.ordering import ordinal_rank
+from qalam.operators.phrases import frequent_sequences
+from qalam.operators.snapshot import captions_long
+from qalam.operators.spelling import likely_misspelt
 from qalam.plans.base import complete, current, current_values
+from qalam.session import pin
 from qalam.sources.tables import collections, export_lines
 
 _TOP = ["lang", "word", "frequency", "rank"]
@@ -44,6 +50,9 @@ ANALYSES = (
     "bilingual_cooccurrence",
     "keyword_translation_consistency",
     "collection_vocabulary_overlap",
+    "frequent_phrases",
+    "misspelt_keywords",
+    "keyword_bursts",
 )
 
 
@@ -255,3 +264,31 @@ def collection_vocabulary_overlap(spark: SparkSession, base_dir: str) -> DataFra
             .withColumn("shared", F.coalesce("shared", F.lit(0).cast("long")))
             .select("lang", "collection_a", "collection_b", "words_a", "words_b", "shared",
                     (F.col("shared") / (F.col("words_a") + F.col("words_b") - F.col("shared"))).alias("jaccard")))
+
+
+def frequent_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Phrases of two or more words that at least ten captions, and one in a thousand of their language, hold.
+
+    A phrase begins and ends with a keyword; any words may stand between.
+    """
+    words = current_values(spark, base_dir, **{lang: tokenize_whitespace(clean_text(f"caption_{lang}")) for lang in ("en", "ar")})
+    texts = captions_long(words, ["pair_id"], (("en", "en"), ("ar", "ar")), "words").where(F.size("words") > 0)
+    found = frequent_sequences(pin(texts.withColumnRenamed("pair_id", "id")))
+    for place in (1, -1):
+        outer = F.substring_index("phrase", " ", place)
+        found = found.where(script_matches(F.col("lang"), outer) & ~is_stop_word(F.col("lang"), outer, CLEAN_STOP_LISTS))
+    return found.select("lang", "phrase", "words", F.col("texts").alias("captions"))
+
+
+def misspelt_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rare keywords within one or two edits of one that is at least a hundred times as frequent."""
+    words = clean_keywords(current(spark, base_dir, "caption_en", "caption_ar"), keep=())
+    return likely_misspelt(pin(word_frequency(words)))
+
+
+def keyword_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods in which captions used a keyword far more than usual, by day of writing."""
+    words = current_values(spark, base_dir, day=utc_date("created_at"), en=clean_keyword_set("en", "caption_en"),
+                           ar=clean_keyword_set("ar", "caption_ar"))
+    captions = captions_long(words, ["day"], (("en", "en"), ("ar", "ar")), "words").where(F.size("words") > 0)
+    return bursts.keyword_bursts(pin(captions))

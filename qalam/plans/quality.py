@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from qalam.functions import patterns as P
 from qalam.functions.text import is_blank, utc_date, word_count
-from qalam.operators import snapshot
+from qalam.operators import coverage, snapshot
 from qalam.operators.lengths import caption_lengths
+from qalam.operators.sessions import work_sessions
 from qalam.operators.snapshot import both_present, distinct_revisions
 from qalam.plans.base import current, current_values
 from qalam.sources.tables import annotators, caption_pairs, collections, images
@@ -32,6 +33,8 @@ ANALYSES = (
     "revision_changes",
     "caption_history",
     "caption_quality_score_by_annotator",
+    "coverage_cube",
+    "annotator_sessions",
 )
 
 # Rules that ``broken_rules`` checks.
@@ -246,3 +249,29 @@ def caption_quality_score_by_annotator(spark: SparkSession, base_dir: str) -> Da
     rows = F.array(*(F.struct(F.lit(reason).alias("reason"), F.col(reason).alias("failing")) for reason in failing))
     return (counts.join(handles, "annotator_id", "left").select("annotator_id", "handle", "pairs", F.inline(rows))
             .select("annotator_id", "handle", "reason", "pairs", "failing", (F.col("failing") / F.col("pairs")).alias("share")))
+
+
+def coverage_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mergeable summary of the current pairs per collection, translation method and month of writing."""
+    # only whether a caption is there matters
+    flags = {f"caption_{lang}": F.when(F.col(f"caption_{lang}").isNotNull(), True) for lang in ("en", "ar")}
+    return coverage.summarise(current_values(
+        spark, base_dir, "image_id", "collection_id", "annotator_id", "translation", "created_at", **flags))
+
+
+def coverage_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs, complete pairs and about how many images and annotators, for every combination of the dimensions.
+
+    The dimensions are collection, translation method and month; NULL in one stands for all of
+    its values. Images and annotators are estimates with a standard error of 0.8%.
+    """
+    return coverage.cube(coverage_summary(spark, base_dir))
+
+
+def annotator_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Work sessions of each annotator, split at pauses of an hour; revisions that came a day late don't count."""
+    rows = distinct_revisions(caption_pairs(spark, base_dir).select(
+        "pair_id", "revision", "annotator_id", "created_at", "ingested_at")).where("annotator_id is not null")
+    on_time = F.unix_micros("ingested_at") - F.unix_micros("created_at") <= 86_400_000_000
+    return work_sessions(rows.where(on_time), "annotator_id", "created_at").select(
+        "annotator_id", F.col("start").alias("session_start"), F.col("end").alias("session_end"), F.col("rows").alias("revisions"))

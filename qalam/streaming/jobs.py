@@ -175,6 +175,34 @@ def read_volume_by_hour(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, out, HOUR_VOLUME)
 
 
+SESSIONS = StructType([StructField("annotator_id", LongType()), StructField("session_start", TimestampType()),
+                       StructField("session_end", TimestampType()), StructField("revisions", LongType())])
+
+
+def start_annotator_sessions(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                             watermark: str = "25 hours") -> StreamingQuery:
+    """Emit each annotator's work sessions, split at pauses of an hour, once no more rows can join them.
+
+    Revisions that arrive more than a day after they were written are ignored.
+    """
+    s = stream.withWatermark("created_at", watermark).dropDuplicates(["pair_id", "revision", "created_at"])
+    late = F.unix_micros("ingested_at") - F.unix_micros("created_at") > LATENESS_US
+    just_less = "3599999999 microseconds"  # Spark joins rows that are exactly as far apart as the gap
+    sessions = (s.where(F.col("annotator_id").isNotNull() & ~late)
+                .groupBy(F.session_window("created_at", just_less).alias("session"), "annotator_id")
+                .agg(F.max("created_at").alias("session_end"), F.count(F.lit(1)).alias("revisions")))
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.select("annotator_id", F.col("session.start").alias("session_start"), "session_end", "revisions"),
+                    out, batch_id)
+
+    return _start(sessions, each, checkpoint, trigger)
+
+
+def read_annotator_sessions(spark: SparkSession, out: str) -> DataFrame:
+    return read_batches(spark, out, SESSIONS)
+
+
 # landing export files ---------------------------------------------------------------------
 
 EXPORT_RECORDS = StructType([StructField("file_id", LongType()), StructField("line_no", IntegerType()),

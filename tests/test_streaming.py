@@ -140,6 +140,29 @@ def test_keywords_by_day_emits_each_day_without_late_rows(spark, run):
         (1, "en", 1): ("car", 2), (1, "en", 2): ("cat", 2), (2, "en", 1): ("birds", 1), (2, "en", 2): ("dog", 1)}
 
 
+def test_sessions_agree_with_the_whole_table(spark, run):
+    def revision(pair, minute, annotator=7, late=0):
+        written = dt.datetime(2024, 5, 1) + dt.timedelta(minutes=minute)
+        return (pair, 1, 1, 1, annotator, "a", "b", None, written, written + dt.timedelta(minutes=1 + late))
+
+    far = dt.datetime(2999, 1, 1)
+    batches = [
+        [revision(1, 0), revision(2, 59), revision(3, 30, annotator=8), revision(4, 30, annotator=None)],
+        [revision(5, 118), revision(2, 59), revision(6, 178)],  # exactly an hour later, so a new session
+        [revision(7, 1425), revision(8, 1450), revision(9, 90, annotator=8, late=1440)],  # over midnight; a late one
+        [revision(10, 5000), revision(11, 30, annotator=8, late=6000)],
+        [(-1, 1, -1, -1, None, None, None, None, far, far)],
+    ]
+    for number in range(len(batches)):  # the job stops after each batch and resumes
+        land(spark, f"{run}/landing/{number}", [batches[number]])
+        stream = jobs.caption_stream(spark, f"{run}/landing/*", max_files_per_trigger=1)
+        jobs.start_annotator_sessions(stream, f"{run}/out", f"{run}/ck").awaitTermination()
+    found = rows_of(jobs.read_annotator_sessions(spark, f"{run}/out"))
+    spark.createDataFrame([row for batch in batches for row in batch], CAPTION_PAIRS_SCHEMA).write.parquet(f"{run}/caption_pairs.parquet")
+    assert found == rows_of(quality.annotator_sessions(spark, run))
+    assert sorted((row[0], row[3]) for row in found) == [(7, 1), (7, 1), (7, 2), (7, 3), (8, 1)]
+
+
 def land_export(run, name, ids):
     """A made-up export file with one malformed record."""
     os.makedirs(f"{run}/landing/{os.path.dirname(name)}", exist_ok=True)

@@ -45,7 +45,7 @@ def test_chances_follow_the_pairs(spark, scratch):
     assert words["كلب", "dog"] > 0.9 > 0.3 > words["يجري", "dog"]
 
 
-@pytest.mark.parametrize("cells", [4_000_000, 3_000])
+@pytest.mark.parametrize("cells", [1_000_000, 3_000])
 def test_any_division_into_blocks_gives_the_same_scores(spark, data_dir, monkeypatch, cells):
     monkeypatch.setattr(operator, "BLOCK_CELLS", cells)
     base = str(data_dir / "sf0.001")
