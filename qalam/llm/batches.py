@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -19,6 +20,22 @@ def small_slices(batches: Iterator[pa.RecordBatch], most: int = SLICE_BYTES) ->
             yield batch.slice(start, rows)
 
 
+def whole_runs(batches: Iterator[pa.RecordBatch], key: str, least: int = 500_000) -> Iterator[pa.Table]:
+    """Rows sorted by ``key`` in tables of about ``least`` rows, none of which parts rows of equal keys."""
+    waiting = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        waiting = pa.concat_tables([waiting, table]) if waiting else table
+        if waiting.num_rows > least:
+            keys = np.array(waiting[key])
+            complete = int(np.searchsorted(keys, keys[-1]))
+            if complete:
+                yield waiting.slice(0, complete)
+                waiting = waiting.slice(complete)
+    if waiting and waiting.num_rows:
+        yield waiting
+
+
 def map_batches(df: DataFrame, convert: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Rows that ``convert`` makes of each small batch, as a mapping of column name to values."""
 

@@ -11,6 +11,7 @@ change them all, which gives a share of 0.
 from __future__ import annotations
 
 import random
+from base64 import b64encode
 from bisect import bisect_left
 
 import numpy as np
@@ -24,7 +25,9 @@ LENGTHS = (8, 16, 64)
 #: Zero bits of the hash that end a chunk before and beyond the usual length.
 ZERO_BITS = (5, 3)
 
-_DIGEST = 10  # hexadecimal digits of a chunk's digest, followed by three of its length
+# A chunk's field holds 42 bits of its digest and, in the last of eight characters, its length.
+_FIELD = 8
+_BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 _GEAR = np.array([random.Random(byte).getrandbits(32) for byte in range(256)], np.uint32)
 
 
@@ -58,9 +61,9 @@ def chunks(data: bytes) -> list[bytes]:
 
 
 def text_fingerprint(text: str | None) -> str:
-    """The distinct chunks of a text as sorted fields of 13 hexadecimal digits: digest and length."""
-    data = (text or "").encode()
-    return " ".join(sorted({f"{xxhash.xxh64_intdigest(chunk) >> 24:010x}{len(chunk):03x}" for chunk in chunks(data)}))
+    """The distinct chunks of a text as sorted fields of eight characters, in base 64."""
+    fields = {xxhash.xxh64_intdigest(chunk) >> 22 << 6 | len(chunk) - 1 for chunk in chunks((text or "").encode())}
+    return b64encode(b"".join(field.to_bytes(6, "big") for field in sorted(fields))).decode()
 
 
 def _text_fingerprints(texts: pd.Series) -> pd.Series:
@@ -80,9 +83,9 @@ def containment(one: str | Column, other: str | Column) -> Column:
     one, other = (F.col(c) if isinstance(c, str) else c for c in (one, other))
 
     def size(fields: Column) -> Column:
-        lengths = F.transform(fields, lambda f: F.conv(F.substring(f, _DIGEST + 1, 3), 16, 10).cast("int"))
+        lengths = F.transform(fields, lambda f: F.instr(F.lit(_BASE64), F.substring(f, _FIELD, 1)))
         return F.aggregate(lengths, F.lit(0), lambda total, length: total + length)
 
-    mine, theirs = F.split(one, " "), F.split(other, " ")
+    mine, theirs = (F.regexp_extract_all(fields, F.lit(f".{{{_FIELD}}}"), F.lit(0)) for fields in (one, other))
     return (F.when(one == other, 1.0).when((one == "") | (other == ""), 0.0)
             .otherwise(size(F.array_intersect(mine, theirs)) / size(mine)))

@@ -45,6 +45,8 @@ class CharacterMap:
         self._units = array("I", compiled[4:4 + size])
         self._replacements = compiled[4 + size:]
         strings = [found.decode() for found in self._strings()]
+        #: Bytes of the longest string.
+        self.reach = max((len(s.encode()) for s in strings), default=0)
         single = sorted({s for s in strings if len(s) == 1})
         longer = sorted({s[:2] for s in strings if len(s) > 1})
         second = sorted({s[1] for s in longer})
@@ -140,7 +142,7 @@ class PieceEncoder:
             begin = at + len(text[char_at:match.start()].encode())
             if match.start() < char_at:
                 continue
-            found = self._map.longest(whole[begin:begin + 256])
+            found = self._map.longest(whole[begin:begin + self._map.reach])
             if found is None:
                 continue
             length, replacement = found

@@ -132,6 +132,8 @@ def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, measures: tupl
 
     Columns named in ``measures`` are added for every document. Columns that have these
     names already are replaced; all others stay, in every row. A null text is an empty one.
+    Which documents are rejected never changes, but of several rules that reject one,
+    ``rejected_by`` names the first by measured yield, which may differ between runs.
     """
     cascade = rules_by_yield(docs, rules, sampled)
     kept = docs.drop("rejected_by", *measures)

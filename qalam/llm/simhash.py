@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qalam.llm.batches import map_batches
+from qalam.llm.batches import map_batches, whole_runs
 from qalam.operators.components import connected_components
 from qalam.session import pin
 
@@ -120,8 +120,7 @@ def near_links(prints: DataFrame) -> DataFrame:
     """(src, dst) links that join all distinct fingerprints within ``MAX_BITS`` bits into the same groups."""
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches, pa.schema([("fingerprint", pa.int64()), ("half", pa.int64())]))
-        if rows.num_rows:
+        for rows in whole_runs(batches, "half"):
             links = _met(*(rows.column(c).to_numpy().view(np.uint64) for c in ("fingerprint", "half")))
             for at in range(0, len(links[0]), 100_000):
                 yield pa.RecordBatch.from_arrays([pa.array(side[at:at + 100_000].view(np.int64)) for side in links],
@@ -134,7 +133,7 @@ def near_links(prints: DataFrame) -> DataFrame:
     sent = (prints.select("fingerprint", F.explode(F.array(left, right)).alias("own"))
             .select("fingerprint", "own", F.explode(flips).alias("flip"))
             .select("fingerprint", F.col("own").bitwiseXOR(F.col("flip")).alias("half")))
-    return sent.repartition(partitions, "half").mapInArrow(meet, "src bigint, dst bigint").distinct()
+    return sent.repartition(partitions, "half").sortWithinPartitions("half").mapInArrow(meet, "src bigint, dst bigint").distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:

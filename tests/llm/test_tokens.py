@@ -151,3 +151,20 @@ def test_length_histogram_answers_every_limit(docs, no_docs, expected, vocabular
         least = min(n for n in lengths if sum(m <= n for m in lengths) >= share * len(lengths))
         assert token_counts.length_quantile(histogram, share, "shard").first()["n_tokens"] == least
     assert token_counts.length_histogram(no_docs, vocabulary, "shard").isEmpty()
+
+
+def test_character_map_with_a_long_string():
+    string = b"x" * 300
+    # a trie of one branch, compiled by hand: every unit holds the byte that leads to it and the way to its children
+    units, at = np.zeros(302 * 256, np.uint32), 0
+    for depth, label in enumerate(string):
+        below = (depth + 1) * 256
+        units[at] |= (at ^ below) << 10
+        at = below ^ label
+        units[at] = label
+    end = 301 * 256
+    units[at] |= (at ^ end) << 10 | 1 << 8
+    units[end] = 1 << 31
+    compiled = len(units.tobytes()).to_bytes(4, "little") + units.tobytes() + b"y\0"
+    known = pieces.CharacterMap(compiled)
+    assert known.reach == 300 and known.longest(string + b"x") == (300, b"y")
