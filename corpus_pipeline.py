@@ -2,7 +2,9 @@
 
 Each stage takes ``(spark, docs, base_dir)`` and returns the documents that it keeps, the
 last one their pieces in sequences. Between stages the rows are written and read again, so
-a lost executor never repeats more than one stage.
+a lost executor never repeats more than one stage. Columns other than ``doc_id`` and ``text``
+pass through, whatever their names. Null and blank texts fail the quality rules. Of equal rows
+with the same ``doc_id`` all stay or all go.
 """
 
 from __future__ import annotations
@@ -17,9 +19,15 @@ from qalam.llm import compression_classifier, line_dedup, packing, quality_rules
 from qalam.session import checkpoint_root
 
 
+def _numbered_columns(docs: DataFrame) -> DataFrame:
+    """``docs`` with other names for all columns but the id and text, so that operators can't replace them."""
+    return docs.toDF(*(name if name in ("doc_id", "text") else f"column_{i}" for i, name in enumerate(docs.columns)))
+
+
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that no quality rule rejects."""
-    return quality_rules.apply_rules(docs).where("rejected_by is null").select(docs.columns)
+    kept = quality_rules.apply_rules(_numbered_columns(docs)).where("rejected_by is null")
+    return kept.drop("rejected_by").toDF(*docs.columns)
 
 
 def pass_quality_classifier(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -45,10 +53,10 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
     # copies are taken out again, not left out, so that the index knows their lines as rare ones
     index.insert(docs)
     index.delete(docs.join(copies, "doc_id", "left_semi"))
-    kept = index.drop_lines(docs)
+    kept = index.drop_lines(_numbered_columns(docs)).drop("n_lines", "n_dropped").toDF(*docs.columns)
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(docs.columns)
+    return kept
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -70,12 +78,23 @@ STAGES = [
 ]
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has written."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All stages over the ``documents`` in ``base_dir``; returns the packed pieces."""
+    """All stages over the ``documents`` in ``base_dir``; returns the packed pieces.
+
+    Each stage's rows are deleted once the next one's are written, so two copies of the corpus exist at most.
+    """
     folder = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4()}"
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES, 1):
         path = f"{folder}/stage-{number}"
         stage(spark, docs, base_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if number > 1:
+            _remove(spark, f"{folder}/stage-{number - 1}")
     return docs
