@@ -17,7 +17,7 @@ from qalam.operators.tfidf import (
     word_terms,
 )
 from qalam.operators.ordering import running_total
-from qalam.plans.base import complete, current, current_values
+from qalam.plans.base import complete, current_values
 from qalam.session import pin
 from qalam.sources.export import fault, parse_lines_default, parse_records, valid_records
 from qalam.sources.tables import caption_pairs, export_lines, images
@@ -36,6 +36,12 @@ ANALYSES = (
 )
 
 
+def _captions_digest() -> Column:
+    """SHA-256 of both cleaned captions; NULL if one is missing."""
+    # cleaned text holds no control character but whitespace, so U+0000 parts the two
+    return F.sha2(F.concat(clean_text("caption_en"), F.lit("\0"), clean_text("caption_ar")).cast("binary"), 256)
+
+
 def export_csv_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed caption records of the export files; malformed records are left to the quarantine."""
     return valid_records(parse_records(export_lines(spark, base_dir)))
@@ -65,13 +71,10 @@ def mean_length_whitespace_export(spark: SparkSession, base_dir: str) -> DataFra
 def export_store_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export records whose cleaned English and Arabic captions both equal those of a current store pair."""
     records = evaluate_once(export_csv_records(spark, base_dir).withColumnRenamed("pair_id", "export_pair_id"),
-                            [*_RECORD_KEY, "export_pair_id"],
-                            _en=clean_text("caption_en"), _ar=clean_text("caption_ar"))
-    store = evaluate_once(current(spark, base_dir, "caption_en", "caption_ar"), ["pair_id"],
-                          _en=clean_text("caption_en"), _ar=clean_text("caption_ar"))
-    both = F.col("_en").isNotNull() & F.col("_ar").isNotNull()
-    return records.filter(both).join(store.filter(both), ["_en", "_ar"]).select(
-        *_RECORD_KEY, "export_pair_id", "pair_id")
+                            [*_RECORD_KEY, "export_pair_id"], digest=_captions_digest())
+    store = current_values(spark, base_dir, digest=_captions_digest())
+    present = F.col("digest").isNotNull()
+    return records.where(present).join(store.where(present), "digest").select(*_RECORD_KEY, "export_pair_id", "pair_id")
 
 
 def export_tfidf_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -85,12 +88,6 @@ def export_tfidf_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return l2_normalize(weights, _RECORD_KEY).select(*_RECORD_KEY, "lang", "term", "weight")
 
 
-def _captions_digest() -> Column:
-    """SHA-256 of both cleaned captions; NULL if one is missing."""
-    # cleaned text holds no control character but whitespace, so U+0000 parts the two
-    return F.sha2(F.concat(clean_text("caption_en"), F.lit("\0"), clean_text("caption_ar")).cast("binary"), 256)
-
-
 def judge_partner_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every record of the export files with the ``reason`` why it isn't loaded; NULL for those to load.
 
