@@ -10,29 +10,49 @@ In the output folder, ``changes/batch=N`` holds what batch N changed, and after
 nor a reader goes back further. Only the latest folded table and later changes are in use;
 what is older may be deleted. A batch that runs again sees the rows before it and replaces
 its own output.
+
+Both are cut into buckets by ``pair_id``, so that a small batch reads only the history of the
+buckets that its pairs fall in.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from qalam.operators.snapshot import current_captions
-from qalam.streaming.sinks import batch_folder, read_batches, write_batch
+from qalam.streaming.sinks import batch_folder, read_batches
 
 #: Batches after which the changes are folded into one row per pair.
 FOLD_EVERY = 100
+#: Parts of the history that can be read alone.
+BUCKETS = 64
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("pair_id"), F.lit(BUCKETS)).cast("int")
+
 
+def _write_buckets(rows: DataFrame, path: str) -> None:
+    """Write rows with one file for each bucket, replacing those of an earlier attempt."""
+    (rows.withColumn("bucket", _bucket()).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path))
 
-def _history(spark: SparkSession, out: str, schema: StructType, before: int) -> DataFrame:
-    """Rows that hold the latest revision of every pair as of the batches below ``before``."""
+
+def _history(spark: SparkSession, out: str, schema: StructType, before: int, buckets: list[int] | None = None) -> DataFrame:
+    """Rows that hold the latest revision of every pair as of the batches below ``before``.
+
+    With ``buckets``, only the files of these are read.
+    """
     through = before // FOLD_EVERY * FOLD_EVERY - 1
-    changes = read_batches(spark, f"{out}/changes", StructType([*schema, StructField("batch", LongType())]))
+    placed = StructType([*schema, StructField("bucket", IntegerType())])
+    changes = read_batches(spark, f"{out}/changes", StructType([*placed, StructField("batch", LongType())]))
     rows = changes.where((F.col("batch") > through) & (F.col("batch") < before)).drop("batch")
-    if through < 0:
-        return rows
-    return rows.unionByName(spark.read.schema(schema).parquet(f"{out}/folded/through={through}"))
+    if through >= 0:
+        rows = rows.unionByName(spark.read.schema(placed).parquet(f"{out}/folded/through={through}"))
+    if buckets is not None:
+        rows = rows.where(F.col("bucket").isin(buckets))
+    return rows.drop("bucket")
 
 
 def follow_batch(batch: DataFrame, out: str, batch_id: int) -> DataFrame:
@@ -41,17 +61,22 @@ def follow_batch(batch: DataFrame, out: str, batch_id: int) -> DataFrame:
     Returns the rows that became current with ``sign`` 1 and those they replaced with -1.
     """
     spark, schema = batch.sparkSession, batch.schema
-    known = _history(spark, out, schema, batch_id) if batch_id else spark.createDataFrame([], schema)
+    if batch_id:
+        buckets = [row[0] for row in batch.select(_bucket()).distinct().collect()]  # BUCKETS rows at most
+        known = _history(spark, out, schema, batch_id, buckets)
+    else:
+        known = spark.createDataFrame([], schema)
     replaced = current_captions(known.join(batch.select("pair_id"), "pair_id", "left_semi"))
     replaced = replaced.select("pair_id", F.struct(*schema.names).alias("replaced"))
     changed = (current_captions(batch).join(replaced, "pair_id", "left")
                .where("replaced is null or revision > replaced.revision"))
-    write_batch(changed, f"{out}/changes", batch_id)
+    _write_buckets(changed, batch_folder(f"{out}/changes", batch_id))
     if (batch_id + 1) % FOLD_EVERY == 0:
-        written = spark.read.parquet(batch_folder(f"{out}/changes", batch_id)).select(*schema.names)
+        written = spark.read.schema(schema).parquet(batch_folder(f"{out}/changes", batch_id)).select(*schema.names)
         folded = current_captions(_history(spark, out, schema, batch_id).unionByName(written))
-        folded.write.mode("overwrite").parquet(f"{out}/folded/through={batch_id}")
-    rows = spark.read.parquet(batch_folder(f"{out}/changes", batch_id))
+        _write_buckets(folded, f"{out}/folded/through={batch_id}")
+    written = StructType([*schema, StructField("replaced", schema)])
+    rows = spark.read.schema(written).parquet(batch_folder(f"{out}/changes", batch_id))
     now = F.struct(F.lit(1).alias("sign"), *schema.names)
     then = F.struct(F.lit(-1).alias("sign"), *(F.col(f"replaced.{name}").alias(name) for name in schema.names))
     return rows.select(F.inline(F.when(F.col("replaced").isNull(), F.array(now)).otherwise(F.array(now, then))))

@@ -4,14 +4,7 @@ from __future__ import annotations
 
 from qalam.operators.search import look_up, search, write_index
 from qalam.plans.search import image_search_index
-from tests.helpers import rows_of
-
-
-def files_read(df) -> int:
-    """Files that the scan of a filtered table opened."""
-    df.collect()
-    nodes = df._jdf.queryExecution().executedPlan().collectLeaves()
-    return sum(nodes.apply(i).metrics().apply("numFiles").value() for i in range(nodes.size()))
+from tests.helpers import files_read, rows_of
 
 
 def test_a_lookup_reads_few_files(spark, data_dir, scratch):

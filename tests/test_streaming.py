@@ -13,7 +13,8 @@ from qalam.operators.snapshot import current_captions
 from qalam.plans import lengths, quality, streams
 from qalam.sources.tables import CAPTION_PAIRS_SCHEMA
 from qalam.streaming import jobs
-from tests.helpers import rows_of
+from qalam.streaming.latest import _history, follow_batch
+from tests.helpers import files_read, rows_of
 
 T0 = dt.datetime(2024, 3, 1, 8, 0, 0)
 
@@ -128,6 +129,16 @@ def test_folded_history_gives_the_same_snapshot(spark, run, monkeypatch):
     assert found == {1: 2, 2: 3, 3: 1, 4: 3, 5: 1}
 
 
+def test_a_small_batch_reads_few_buckets(spark, run):
+    schema = "pair_id long, revision int"
+    follow_batch(spark.createDataFrame([(i, 1) for i in range(3000)], schema), run, 0)
+    folder = f"{run}/changes"
+    changed = follow_batch(spark.createDataFrame([(7, 2), (8, 1), (5000, 1)], schema), run, 1)
+    assert rows_of(changed) == [(-1, 7, 1), (1, 5000, 1), (1, 7, 2)]
+    one = _history(spark, run, changed.drop("sign").schema, 1, [3])
+    assert 0 < one.count() < 100 and files_read(one) == 1 < len(spark.read.parquet(folder).inputFiles()) // 20
+
+
 def test_keywords_by_day_emits_each_day_without_late_rows(spark, run):
     far = dt.datetime(2999, 1, 1)
     land(spark, f"{run}/landing", [*BATCHES, [(-1, 1, -1, -1, None, None, None, None, far, far)]])
