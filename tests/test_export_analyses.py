@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from qalam.functions.text import clean_text
 from qalam.plans import exports, quality
 from qalam.sources.export import HEADER, NA_MARKERS
 
@@ -25,7 +26,7 @@ def files(spark, base):
     lines = defaultdict(list)
     for row in spark.read.parquet(f"{base}/caption_export_lines.parquet").orderBy("file_id", "line_no").collect():
         lines[row["file_id"]].append(row["value"].removesuffix("\r"))
-    return {i: [values[0].removeprefix("﻿"), *values[1:]] for i, values in lines.items()}
+    return {i: [values[0].removeprefix("\ufeff"), *values[1:]] for i, values in lines.items()}
 
 
 @pytest.fixture(scope="module")
@@ -71,8 +72,6 @@ def test_overlap_with_the_store(spark, base):
         cleaned[row["clean_en"], row["clean_ar"]].append(row["pair_id"])
     parsed = exports.export_csv_records(spark, base)
     wanted = Counter()
-    from qalam.functions.text import clean_text
-
     for row in parsed.withColumns({"en": clean_text("caption_en"), "ar": clean_text("caption_ar")}).collect():
         for pair_id in cleaned.get((row["en"], row["ar"]), []):
             wanted[row["file_id"], row["line_no"], row["pair_id"], pair_id] += 1
