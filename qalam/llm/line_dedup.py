@@ -3,21 +3,24 @@
 The index counts, exactly, in how many documents each line occurs. Lines at or above a
 threshold are also held in cuckoo filters, one per shard of the hash space, which are
 small enough for every worker. Adding and deleting documents changes the counts, and only
-lines that cross the threshold enter or leave the filters.
+lines that cross the threshold enter or leave the filters. When the frequent lines outgrow
+their shards, the filters are built anew from the counts with more of them.
 
 Dropping lines then needs no shuffle of texts: a line goes if the filters know it. The few
 rare lines that the filters would take for frequent ones are found beforehand by testing
-every counted line, so the result is exact.
+every counted line, so the result is exact. Filters too large for the workers' memory are
+passed over: line hashes are then joined with the counts, which gives the same result.
 """
 
 from __future__ import annotations
 
 import functools
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -25,15 +28,14 @@ from pyspark.sql import functions as F
 
 from qalam.llm.batches import small_slices
 from qalam.llm.cuckoo import CuckooFilter
-from qalam.session import pin
 
 _BLANK = b" \t\n\x0b\x0c\r"
-_COUNTS = "shard int, line binary, n_docs bigint, was_frequent boolean"
-_FILTERS = "shard int, filter binary"
+_COUNTS = "line binary, n_docs bigint, was_frequent boolean"
+_FILTERS = "shard int, shards int, filter binary"
 
-#: Shards of the hash space, each with its own filter.
-SHARDS = 64
-#: Bytes of filters that workers hold at once; more are applied in several passes.
+#: Frequent lines for which one shard of the hash space, with a filter of its own, is meant.
+SHARD_LINES = 100_000
+#: Bytes of filters that a worker may hold.
 FILTER_BYTES = 128_000_000
 
 
@@ -47,8 +49,13 @@ def _hashes(lines: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(lines), "<u8").reshape(-1, 2)
 
 
+def _shards(lines: list[bytes], shards: int) -> np.ndarray:
+    """The shard of each hash, from its last four bytes."""
+    return np.frombuffer(b"".join(lines), ">u4")[3::4] % shards
+
+
 def count_lines(docs: DataFrame) -> DataFrame:
-    """(shard, line, n_docs): the number of rows of ``docs`` in which each line occurs."""
+    """(line, n_docs): the number of rows of ``docs`` in which each line occurs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches, 16_000_000):
@@ -58,9 +65,8 @@ def count_lines(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"line": pa.array(counts.keys(), pa.binary()),
                                               "n": pa.array(counts.values(), pa.int64())})
 
-    shard = F.conv(F.hex(F.substring("line", 16, 1)), 16, 10).cast("int") % SHARDS
     return (docs.select("text").mapInArrow(run, "line binary, n bigint")
-            .groupBy("line").agg(F.sum("n").alias("n_docs")).select(shard.alias("shard"), "line", "n_docs"))
+            .groupBy("line").agg(F.sum("n").alias("n_docs")))
 
 
 class LineIndex:
@@ -82,7 +88,7 @@ class LineIndex:
         return self._spark.read.schema(schema).parquet(f"{self._folder}/version-{self.version}/{name}")
 
     def counts(self) -> DataFrame:
-        """(shard, line, n_docs, was_frequent) of every line of the documents in the index."""
+        """(line, n_docs, was_frequent) of every line of the documents in the index."""
         return self._table("counts", _COUNTS)
 
     def insert(self, docs: DataFrame) -> None:
@@ -96,13 +102,22 @@ class LineIndex:
     def _change(self, changes: DataFrame) -> None:
         enough = self.min_documents
         target = f"{self._folder}/version-{self.version + 1}"
-        before = self.counts().select("shard", "line", "n_docs", F.col("n_docs").alias("before"))
+        before = self.counts().select("line", "n_docs", F.col("n_docs").alias("before"))
         (before.unionByName(changes.withColumn("before", F.lit(0).cast("long")))
-         .groupBy("shard", "line").agg(F.sum("n_docs").alias("n_docs"), F.sum("before").alias("before"))
+         .groupBy("line").agg(F.sum("n_docs").alias("n_docs"), F.sum("before").alias("before"))
          .where("n_docs > 0 or before > 0")
-         .select("shard", "line", "n_docs", (F.col("before") >= enough).alias("was_frequent"))
+         .select("line", "n_docs", (F.col("before") >= enough).alias("was_frequent"))
          .write.parquet(f"{target}/counts"))
 
+        filters = self._table("filters", _FILTERS)
+        self.version += 1
+        lines = self.counts().withColumn("enters", F.col("n_docs") >= enough)
+        crossing = lines.where("enters <> was_frequent")
+        shards = filters.agg(F.max("shards")).first()[0] or 0
+        needed = 1 << (lines.where("enters").count() // SHARD_LINES).bit_length()
+        if needed > shards:
+            shards, filters, crossing = needed, filters.where("false"), lines.where("enters")
+
         def updated(old: pa.Table, crossing: pa.Table) -> pa.Table:
             shard = (old if old.num_rows else crossing).column("shard")[0].as_py()
             lines, enters = crossing.column("line").to_pylist(), crossing.column("enters").to_pylist()
@@ -111,14 +126,13 @@ class LineIndex:
                      else CuckooFilter(expected=len(new)))
             known.remove(_hashes([line for line, entering in zip(lines, enters, strict=True) if not entering]))
             known.add(_hashes(new))
-            return pa.table({"shard": pa.array([shard], pa.int32()), "filter": [known.to_bytes()]})
+            return pa.table({"shard": pa.array([shard], pa.int32()), "shards": pa.array([shards], pa.int32()),
+                             "filter": [known.to_bytes()]})
 
-        filters = self._table("filters", _FILTERS)
-        self.version += 1
-        crossing = (self.counts().withColumn("enters", F.col("n_docs") >= enough)
-                    .where("enters <> was_frequent").select("shard", "line", "enters"))
-        (filters.groupBy("shard").cogroup(crossing.groupBy("shard")).applyInArrow(updated, _FILTERS)
-         .write.parquet(f"{target}/filters"))
+        shard = (F.conv(F.hex(F.substring("line", 13, 4)), 16, 10).cast("long") % shards).cast("int")
+        (filters.groupBy("shard")
+         .cogroup(crossing.select(shard.alias("shard"), "line", "enters").groupBy("shard"))
+         .applyInArrow(updated, _FILTERS).write.parquet(f"{target}/filters"))
 
     def drop_lines(self, docs: DataFrame) -> DataFrame:
         """``docs`` without the lines found in ``min_documents`` documents or more.
@@ -128,33 +142,34 @@ class LineIndex:
         one empty line and becomes an empty text; blank lines always stay. The documents
         must be in the index, or have left it with the last change. Repeated rows are treated alike.
         """
-        filters = self._table("filters", _FILTERS)
-        sizes = filters.select("shard", F.length("filter").alias("bytes")).collect()  # a row per shard
-        groups, held = [[]], 0
-        for row in sorted(sizes):
-            if held + row["bytes"] > FILTER_BYTES and groups[-1]:
-                groups, held = [*groups, []], 0
-            groups[-1].append(row["shard"])
-            held += row["bytes"]
-        kept = docs.drop("n_lines", "n_dropped").withColumns({
-            "text": F.coalesce("text", F.lit("")), "n_lines": F.lit(None).cast("long"), "n_dropped": F.lit(0).cast("long")})
-        for at, shards in enumerate(groups):
-            kept = self._without(pin(kept) if at else kept, filters.where(F.col("shard").isin(shards)))
-        return kept
-
-    def _without(self, docs: DataFrame, filters: DataFrame) -> DataFrame:
-        """One pass of ``drop_lines`` with some of the filters."""
-        known = self._spark.sparkContext.broadcast({row["shard"]: bytes(row["filter"]) for row in filters.collect()})
+        docs = docs.drop("n_lines", "n_dropped")
+        size = self._table("filters", _FILTERS).agg(F.sum(F.length("filter"))).first()[0] or 0
+        if size <= FILTER_BYTES:
+            return _without(docs, docs.columns, self._known_lines())
+        # equal texts lose equal lines, so a digest of the text is key enough
+        digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+        frequent = self.counts().where(F.col("n_docs") >= self.min_documents).select("line")
+        gone = (docs.select(digest.alias("_digest"), "text").mapInArrow(_lines_of_texts, "_digest string, line binary")
+                .join(frequent, "line", "left_semi")
+                .groupBy("_digest").agg(F.collect_set("line").alias("_gone")))
+        found = docs.withColumn("_digest", digest).join(gone, "_digest", "left").select(*docs.columns, "_gone")
+        return _without(found, docs.columns, lambda batch, lines: {
+            line for row in batch.column(batch.num_columns - 1).to_pylist() for line in row or ()})
+
+    def _known_lines(self) -> Callable[[pa.RecordBatch, set[bytes]], set[bytes]]:
+        """A function that finds the frequent ones of a batch's lines with the filters."""
+        filters = self._table("filters", _FILTERS).collect()  # up to FILTER_BYTES
+        shards = filters[0]["shards"] if filters else 1
+        known = self._spark.sparkContext.broadcast({row["shard"]: bytes(row["filter"]) for row in filters})
 
         def frequent(lines: list[bytes]) -> np.ndarray:
             """Whether the filters know each hash."""
             loaded = _loaded_filters(known)
-            hashes = _hashes(lines)
-            shards = (hashes[:, 1] >> np.uint64(56)) % np.uint64(SHARDS)
+            hashes, own_shards = _hashes(lines), _shards(lines, shards)
             found = np.zeros(len(lines), bool)
-            for shard in np.unique(shards).tolist():
+            for shard in np.unique(own_shards).tolist():
                 if shard in loaded:
-                    own = shards == shard
+                    own = own_shards == shard
                     found[own] = loaded[shard].contains(hashes[own])
             return found
 
@@ -165,27 +180,43 @@ class LineIndex:
 
         rare = self.counts().where(F.col("n_docs") < self.min_documents).select("line")
         exceptions = {bytes(row["line"]) for row in rare.mapInArrow(mistaken, "line binary").collect()}
-        names = docs.columns
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in small_slices(batches):
-                texts, n_lines, n_dropped = (batch.column(names.index(c)).to_pylist()
-                                             for c in ("text", "n_lines", "n_dropped"))
-                split = [text.encode().split(b"\n") for text in texts]
-                hashed = [[line_hash(line) for line in lines] for lines in split]
-                distinct = list({h for lines in hashed for h in lines if h} - exceptions)
-                gone = {h for h, drop in zip(distinct, frequent(distinct), strict=True) if drop}
-                for i, (lines, hashes) in enumerate(zip(split, hashed, strict=True)):
-                    n_lines[i] = n_lines[i] or len(lines)
-                    if not gone.isdisjoint(hashes):
-                        staying = [line for line, h in zip(lines, hashes, strict=True) if h not in gone]
-                        n_dropped[i] += len(lines) - len(staying)
-                        texts[i] = b"\n".join(staying).decode()
-                changed = {"text": pa.array(texts, pa.string()), "n_lines": pa.array(n_lines, pa.int64()),
-                           "n_dropped": pa.array(n_dropped, pa.int64())}
-                yield pa.RecordBatch.from_arrays([changed.get(c, batch.column(i)) for i, c in enumerate(names)], names)
-
-        return docs.mapInArrow(run, docs.schema)
+
+        def find(batch: pa.RecordBatch, lines: set[bytes]) -> set[bytes]:
+            asked = list(lines - exceptions)
+            return {line for line, known in zip(asked, frequent(asked), strict=True) if known}
+
+        return find
+
+
+def _lines_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(digest, line hash) of the distinct lines of each text."""
+    for batch in small_slices(batches):
+        texts = dict(zip(*(column.to_pylist() for column in batch.columns), strict=True))
+        pairs = [(digest, line) for digest, text in texts.items()
+                 for line in {line_hash(line) for line in (text or "").encode().split(b"\n")} - {None}]
+        yield pa.RecordBatch.from_arrays([pa.array([digest for digest, _ in pairs], pa.string()),
+                                          pa.array([line for _, line in pairs], pa.binary())], ["_digest", "line"])
+
+
+def _without(docs: DataFrame, names: list[str], find: Callable[[pa.RecordBatch, set[bytes]], set[bytes]]) -> DataFrame:
+    """The columns ``names`` of ``docs`` without the lines that ``find`` names for each batch, and the numbers of lines."""
+    at = [name.lower() for name in names].index("text")
+    schema = docs.select(names).withColumns({"text": F.lit(""), "n_lines": F.lit(None).cast("long"),
+                                             "n_dropped": F.lit(None).cast("long")}).schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_slices(batches):
+            split = [(text or "").encode().split(b"\n") for text in batch.column(at).to_pylist()]
+            hashed = [[line_hash(line) for line in lines] for lines in split]
+            gone = find(batch, {h for hashes in hashed for h in hashes if h})
+            kept = [[line for line, h in zip(lines, hashes, strict=True) if h not in gone]
+                    for lines, hashes in zip(split, hashed, strict=True)]
+            columns = batch.columns[:len(names)]
+            columns[at] = pa.array([b"\n".join(lines).decode() for lines in kept], pa.string())
+            counts = [pa.array(map(len, lines), pa.int64()) for lines in (split, kept)]
+            yield pa.RecordBatch.from_arrays([*columns, counts[0], pa.compute.subtract(*counts)], schema.names)
+
+    return docs.mapInArrow(run, schema)
 
 
 @functools.lru_cache(maxsize=1)

@@ -63,12 +63,30 @@ def test_shared_lines_go_and_come_back_with_deletions(spark, docs, documents):
     assert rows(reopened.drop_lines(docs), "doc_id", "text") == wanted
 
 
-def test_filters_applied_in_several_passes(spark, docs, monkeypatch):
-    index = line_dedup.LineIndex(spark, f"{checkpoint_root(spark)}/line-index-passes", min_documents=2)
+def test_filters_larger_than_memory(spark, docs, monkeypatch):
+    index = line_dedup.LineIndex(spark, f"{checkpoint_root(spark)}/line-index-large", min_documents=2)
     index.insert(docs)
-    at_once = rows(index.drop_lines(docs), "doc_id", "text", "n_lines", "n_dropped")
-    monkeypatch.setattr(line_dedup, "FILTER_BYTES", 300)
-    assert rows(index.drop_lines(docs), "doc_id", "text", "n_lines", "n_dropped") == at_once
+    at_once = rows(index.drop_lines(docs), "doc_id", "text", "n_lines", "n_dropped", "shard")
+    monkeypatch.setattr(line_dedup, "FILTER_BYTES", 0)
+    assert rows(index.drop_lines(docs), "doc_id", "text", "n_lines", "n_dropped", "shard") == at_once
+
+
+def test_shards_follow_the_number_of_frequent_lines(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARD_LINES", 8)
+    folder = f"{checkpoint_root(spark)}/line-index-growing"
+    index = line_dedup.LineIndex(spark, folder, min_documents=2)
+    table = spark.createDataFrame([(i, "\n".join(f"line {j}" for j in range(10 * i, 10 * i + 20))) for i in range(12)],
+                                  "doc_id long, text string")
+    seen = []
+    for part in (table.where("doc_id < 2"), table.where("doc_id >= 2")):
+        index.insert(part)
+        seen.append(spark.read.parquet(f"{folder}/version-{index.version}/filters").agg({"shards": "max"}).first()[0])
+    assert seen == [2, 16]
+    kept = {r["doc_id"]: r["text"].split("\n") for r in index.drop_lines(table).collect()}
+    assert kept[0] == [f"line {j}" for j in range(10)] and kept[11] == [f"line {j}" for j in range(120, 130)]
+    assert all(kept[i] == [""] for i in range(1, 11))
+    index.delete(table.where("doc_id = 5"))
+    assert len(index.drop_lines(table).where("doc_id = 5").first()["text"].split("\n")) == 20
 
 
 def test_line_index_without_documents(spark, no_docs):
