@@ -15,10 +15,11 @@ from qalam.plans import (
     tokens,
     topics,
     translation,
+    wording,
 )
 
 _MODULES = (quality, keywords, lengths, tfidf, exports, tokens, sketches, similarity, translation, search, topics,
-            streams)
+            wording, streams)
 
 
 def analyses() -> dict:
