@@ -57,3 +57,19 @@ def files_read(df) -> int:
     df.collect()
     nodes = df._jdf.queryExecution().executedPlan().collectLeaves()
     return sum(nodes.apply(i).metrics().apply("numFiles").value() for i in range(nodes.size()))
+
+
+def most_rows(df, node: str) -> int:
+    """The most rows that a plan node of this name gave, after ``df`` was collected."""
+
+    def walk(plan):
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return walk(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return walk(plan.plan())
+        rows = plan.metrics().get("numOutputRows")
+        own = rows.get().value() if plan.nodeName() == node and rows.isDefined() else 0
+        children = plan.children()
+        return max([own, *(walk(children.apply(i)) for i in range(children.size()))])
+
+    return walk(df._jdf.queryExecution().executedPlan())
