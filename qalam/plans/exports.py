@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from qalam.functions.text import clean_text, space_count, word_count
 from qalam.operators.evaluate import evaluate_once
 from qalam.operators.tfidf import (
+    caption_terms,
     doc_counts,
     l2_normalize,
     smooth_idf_plus_one,
@@ -80,8 +81,7 @@ def export_store_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
 def export_tfidf_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export captions weighted with the document TF-IDF model fitted on the store's complete pairs."""
     docs = complete(spark, base_dir)
-    store_tf = term_frequency(word_terms(docs))
-    idf = with_idf(term_stats(store_tf), doc_counts(docs), smooth_idf_plus_one).select("lang", "term", "idf")
+    idf = with_idf(term_stats(caption_terms(docs)), doc_counts(docs), smooth_idf_plus_one).select("lang", "term", "idf")
     records = export_csv_records(spark, base_dir)
     tf = term_frequency(word_terms(records, _RECORD_KEY), _RECORD_KEY)
     weights = tf.join(idf, ["lang", "term"]).withColumn("weight", F.col("tf") * F.col("idf"))

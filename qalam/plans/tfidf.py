@@ -14,8 +14,7 @@ from qalam.operators.tfidf import (
     document_weights,
     lower_terms,
     matrix_mean,
-    shared_term_frequency,
-    term_frequency,
+    shared_terms,
     term_stats,
     top_vocabulary,
     with_idf,
@@ -43,9 +42,7 @@ ANALYSES = (
 
 def fitted_vocabulary(docs: DataFrame, size: int = VOCABULARY_SIZE, group_cols=()) -> DataFrame:
     """(group..., lang, term, term_index, corpus_freq, doc_freq, n, idf) of the corpus-level model."""
-    doc_cols = (*group_cols, "pair_id")
-    tf = term_frequency(lower_terms(docs, doc_cols), doc_cols)
-    vocab = top_vocabulary(term_stats(tf, group_cols), size, group_cols)
+    vocab = top_vocabulary(term_stats(lower_terms(docs, group_cols), group_cols), size, group_cols)
     return with_idf(vocab, doc_counts(docs, group_cols), group_cols=group_cols, small_counts=not group_cols)
 
 
@@ -64,7 +61,7 @@ def tfidf_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
 def caption_tfidf_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per caption and vocabulary term present: tf and the unnormalised weight tf * idf."""
     docs = complete(spark, base_dir)
-    tf = shared_term_frequency(lower_terms(docs))
+    tf = shared_terms(lower_terms(docs))
     vocab = with_idf(top_vocabulary(term_stats(tf), VOCABULARY_SIZE), doc_counts(docs)).select("lang", "term", "idf")
     # At most VOCABULARY_SIZE terms per language: a bounded broadcast.
     return tf.join(F.broadcast(vocab), ["lang", "term"]).select(
