@@ -19,7 +19,7 @@ def base(spark, scratch):
     return write_caption_pairs(spark, scratch / "common_words", [(i, " ".join(rng.sample(words, 15)), "قطة") for i in range(400)])
 
 
-@pytest.mark.parametrize("analysis", [tfidf.lexical_sophistication, tfidf.tfidf_vocabulary])
+@pytest.mark.parametrize("analysis", [tfidf.lexical_sophistication, tfidf.tfidf_vocabulary, tfidf.lexical_sophistication_by_collection])
 def test_aggregates_hold_words_not_captions(spark, base, analysis):
     found = analysis(spark, base)
     assert found.collect()
