@@ -152,8 +152,8 @@ def keyword_share_by_translation(spark: SparkSession, base_dir: str) -> DataFram
 
 def keyword_document_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 10 cleaned keywords per language by the number of caption pairs using them."""
-    words = clean_keywords(current(spark, base_dir, "caption_en", "caption_ar"), keep=("pair_id",))
-    per_pair = words.dropDuplicates(["pair_id", "lang", "word"])
+    words = current_values(spark, base_dir, en=clean_keyword_set("en", "caption_en"), ar=clean_keyword_set("ar", "caption_ar"))
+    per_pair = captions_long(words, [], (("en", "en"), ("ar", "ar")), "words").select("lang", F.explode("words").alias("word"))
     freq = per_pair.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("pairs"))
     return top_words(freq, k=10, by="pairs").select("lang", "word", "pairs", "rank")
 

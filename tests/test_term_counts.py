@@ -7,7 +7,7 @@ import random
 import pytest
 
 from qalam.operators.tfidf import caption_terms
-from qalam.plans import tfidf
+from qalam.plans import keywords, tfidf
 from tests.helpers import most_rows, write_caption_pairs
 
 
@@ -19,7 +19,8 @@ def base(spark, scratch):
     return write_caption_pairs(spark, scratch / "common_words", [(i, " ".join(rng.sample(words, 15)), "قطة") for i in range(400)])
 
 
-@pytest.mark.parametrize("analysis", [tfidf.lexical_sophistication, tfidf.tfidf_vocabulary, tfidf.lexical_sophistication_by_collection])
+@pytest.mark.parametrize("analysis", [keywords.keyword_document_frequency, tfidf.lexical_sophistication,
+                                      tfidf.tfidf_vocabulary, tfidf.lexical_sophistication_by_collection])
 def test_aggregates_hold_words_not_captions(spark, base, analysis):
     found = analysis(spark, base)
     assert found.collect()
