@@ -59,6 +59,13 @@ def test_any_division_into_blocks_gives_the_same_scores(spark, data_dir, monkeyp
         assert row["score"] == pytest.approx(sum(fits) / len(ar), abs=1e-9)
 
 
+def test_rounds_leave_the_blocks_where_they_are(spark):
+    texts = spark.createDataFrame([(1, [1, 2], [3]), (2, [2], [3, 4])], "pair_id long, en array<long>, ar array<long>")
+    plan = operator.TranslationModel(texts, rounds=1).chances()._jdf.queryExecution().executedPlan().toString()
+    to_blocks = plan.partition("FlatMapCoGroups")[2].partition("InMemoryTableScan")
+    assert to_blocks[1] and "Exchange" not in to_blocks[0]
+
+
 def test_no_pairs_to_learn_from(spark, scratch):
     base = write_caption_pairs(spark, scratch / "untranslated", [(1, "a dog", None), (2, "the", "كلب")])
     assert translation.translation_fit(spark, base).count() == 0
