@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from qalam.session import pin
+
 #: Stands before the first word and after the last one; cleaned words have no such character.
 MARK = "|"
 
@@ -18,13 +20,14 @@ def perplexities(texts: DataFrame, doc: str = "pair_id") -> DataFrame:
 
     As one mark stands at both ends, every word is followed by as many words as it has
     occurrences, so two tables of totals suffice. Those of single words are joined to the
-    distinct pairs of words first, and the texts' own pairs are shuffled for one join only.
+    distinct pairs of words first. A text's own counts are complete before its pairs of words are
+    shuffled to meet these totals, so only numbers go back to the text.
     """
     mark = F.array(F.lit(MARK))
     steps = F.arrays_zip(F.concat(mark, "words").alias("before"), F.concat("words", mark).alias("word"))
     own = (texts.where(F.size("words") > 0).select("lang", doc, F.inline(steps).alias("before", "word"))
            .groupBy("lang", doc, "before", "word").agg(F.count(F.lit(1)).alias("own")))
-    pairs = own.groupBy("lang", "before", "word").agg(F.sum("own").alias("times"))
+    pairs = pin(own.groupBy("lang", "before", "word").agg(F.sum("own").alias("times")))
     single = pairs.groupBy("lang", "word").agg(F.sum("times").alias("word_times"))
     corpus = single.groupBy("lang").agg(F.sum("word_times").alias("all_words"), F.count(F.lit(1)).alias("distinct_words"))
     known = (pairs.join(single, ["lang", "word"])
@@ -35,9 +38,9 @@ def perplexities(texts: DataFrame, doc: str = "pair_id") -> DataFrame:
     def own_total(*columns: str):
         return F.sum("own").over(Window.partitionBy("lang", doc, *columns))
 
+    own = own.withColumns({"length": own_total(), "own_before": own_total("before"), "own_word": own_total("word")})
     counted = own.join(known, ["lang", "before", "word"]).withColumns({
-        "length": own_total(), "others_before": F.col("before_times") - own_total("before"),
-        "others_word": F.col("word_times") - own_total("word")})
+        "others_before": F.col("before_times") - F.col("own_before"), "others_word": F.col("word_times") - F.col("own_word")})
     share = (F.col("others_word") + 1) / (F.col("all_words") - F.col("length") + F.col("distinct_words"))
     following = F.try_divide(F.col("times") - F.col("own"), F.col("others_before"))
     chance = F.coalesce((following + share) / 2, share)

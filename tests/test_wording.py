@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from qalam.operators.perplexity import perplexities
 from qalam.operators.tfidf import document_weights
 from qalam.plans.base import complete
 from qalam.plans.wording import caption_predictability, image_descriptions
@@ -54,3 +55,9 @@ def test_predictability_by_hand(spark, scratch):
     share = {word: (n + 1) / (7 + 4) for word, n in Counter("a dog | a cat a |".split()).items()}
     chances = [(2 / 2 + share["a"]) / 2, (1 / 3 + share["dog"]) / 2, (1 / 1 + share["|"]) / 2]
     assert found[1]["perplexity"] == pytest.approx(math.exp(-sum(map(math.log, chances)) / 3))
+
+
+def test_own_words_are_counted_before_the_totals_are_joined(spark):
+    texts = spark.createDataFrame([("en", 1, ["a", "dog"]), ("en", 2, ["a"])], "lang string, pair_id long, words array<string>")
+    plan = perplexities(texts)._jdf.queryExecution().optimizedPlan().toString()
+    assert -1 < plan.index("Join") < plan.index("Window")
