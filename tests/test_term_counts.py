@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
@@ -28,6 +29,12 @@ def test_aggregates_hold_words_not_captions(spark, base, analysis):
     assert 0 < most_rows(found, "HashAggregate") < 1_000
 
 
+def test_document_weights_sort_no_terms(spark, base):
+    plan = tfidf.document_tfidf(spark, base)._jdf.queryExecution().executedPlan().toString()
+    sorts = re.findall(r"Sort \[(.*?)\]", plan)
+    assert sorts and all("revision" in columns for columns in sorts)  # only the choice of the latest revision
+
+
 def test_repeated_terms_are_counted(spark):
     docs = spark.createDataFrame([(1, "Dog dog cat, dog", ""), (2, "cat", None)], "pair_id long, caption_en string, caption_ar string")
     assert sorted(map(tuple, caption_terms(docs).collect())) == [(1, "en", "cat", 1), (1, "en", "dog", 3), (2, "en", "cat", 1)]
