@@ -12,10 +12,9 @@ from qalam.operators.tfidf import (
     doc_counts,
     l2_normalize,
     smooth_idf_plus_one,
-    term_frequency,
     term_stats,
     with_idf,
-    word_terms,
+    weighted,
 )
 from qalam.operators.ordering import running_total
 from qalam.plans.base import complete, current_values
@@ -81,11 +80,9 @@ def export_store_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
 def export_tfidf_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export captions weighted with the document TF-IDF model fitted on the store's complete pairs."""
     docs = complete(spark, base_dir)
-    idf = with_idf(term_stats(caption_terms(docs)), doc_counts(docs), smooth_idf_plus_one).select("lang", "term", "idf")
+    stats = with_idf(term_stats(caption_terms(docs)), doc_counts(docs), smooth_idf_plus_one)
     records = export_csv_records(spark, base_dir)
-    tf = term_frequency(word_terms(records, _RECORD_KEY), _RECORD_KEY)
-    weights = tf.join(idf, ["lang", "term"]).withColumn("weight", F.col("tf") * F.col("idf"))
-    return l2_normalize(weights, _RECORD_KEY).select(*_RECORD_KEY, "lang", "term", "weight")
+    return l2_normalize(weighted(caption_terms(records, _RECORD_KEY), stats), _RECORD_KEY)
 
 
 def judge_partner_records(spark: SparkSession, base_dir: str) -> DataFrame:
