@@ -26,7 +26,7 @@ from qalam.operators.ordering import ordinal_rank
 from qalam.operators.phrases import frequent_sequences
 from qalam.operators.snapshot import captions_long
 from qalam.operators.spelling import likely_misspelt
-from qalam.plans.base import complete, current, current_values
+from qalam.plans.base import complete_values, current, current_values
 from qalam.session import pin
 from qalam.sources.tables import collections, export_lines
 
@@ -205,12 +205,14 @@ def distinctive_terms_by_collection(spark: SparkSession, base_dir: str) -> DataF
 
 def bilingual_cooccurrence(spark: SparkSession, base_dir: str, min_pairs: int = 20, k: int = 5) -> DataFrame:
     """For each English keyword used by at least ``min_pairs`` pairs, the k Arabic keywords most often beside it."""
-    words = clean_keywords(complete(spark, base_dir), keep=("pair_id",)).dropDuplicates(["pair_id", "lang", "word"])
-    en = words.filter(F.col("lang") == "en").select("pair_id", F.col("word").alias("word_en"))
-    ar = words.filter(F.col("lang") == "ar").select("pair_id", F.col("word").alias("word_ar"))
+    words = complete_values(spark, base_dir, en=clean_keyword_set("en", "caption_en"), ar=clean_keyword_set("ar", "caption_ar"))
+    en = words.select("pair_id", F.explode("en").alias("word_en"))
     en_pairs = en.groupBy("word_en").agg(F.count(F.lit(1)).alias("en_pairs")).filter(F.col("en_pairs") >= min_pairs)
     frequent = en.join(en_pairs, "word_en", "left_semi")
-    together = frequent.join(ar, "pair_id").groupBy("word_en", "word_ar").agg(F.count(F.lit(1)).alias("pairs"))
+    # each pair's Arabic words stay one row until the join
+    together = (frequent.join(words.select("pair_id", "ar").hint("shuffle_hash"), "pair_id")
+                .select("word_en", F.explode("ar").alias("word_ar"))
+                .groupBy("word_en", "word_ar").agg(F.count(F.lit(1)).alias("pairs")))
     top = top_words(together, ("word_en",), k=k, by="pairs", word="word_ar")
     return top.join(en_pairs, "word_en").select("word_en", "rank", "word_ar", "pairs", "en_pairs")
 

@@ -22,7 +22,7 @@ def base(spark, scratch):
 
 @pytest.mark.parametrize("analysis", [keywords.keyword_document_frequency, tfidf.lexical_sophistication,
                                       tfidf.tfidf_vocabulary, tfidf.lexical_sophistication_by_collection,
-                                      tfidf.caption_tfidf_weights])
+                                      tfidf.caption_tfidf_weights, keywords.bilingual_cooccurrence])
 def test_aggregates_hold_words_not_captions(spark, base, analysis):
     found = analysis(spark, base)
     assert found.collect()
