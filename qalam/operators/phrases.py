@@ -4,10 +4,14 @@ A phrase can only be frequent if the two phrases one word shorter inside it are.
 goes by length: it keeps the places where frequent phrases of n words begin, and a phrase of
 n + 1 words is counted only where two such places follow each other. Few places are left after
 the first steps, and the search ends with the longest frequent phrase.
+
+The places of a text stay together on one executor's disk through all steps. Only counts of
+phrases travel, and the frequent phrases, whose number the needed share of texts limits.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,20 +34,29 @@ def frequent_sequences(texts: DataFrame, least: int = 10, share: float = 0.001)
     sequence counts once for each text, and must be in ``least`` texts and in the given share of
     the language's texts. ``phrase`` is its words joined by single spaces.
     """
-    enough = _needed(texts, least, share)
     found = texts.sparkSession.createDataFrame([], "lang string, phrase string, texts long, words int")
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # unlike a checkpoint, a persisted table is known to be partitioned by text, so no step shuffles it again
+    texts = texts.select("lang", "id", "words").repartition(partitions, "lang", "id").persist(StorageLevel.DISK_ONLY)
+    enough = _needed(texts, least, share)
     places = texts.select("lang", "id", F.posexplode("words").alias("place", "phrase"))
+    stored = texts
     following = Window.partitionBy("lang", "id").orderBy("place")
     words = 1
     while True:
         frequent = pin(places.select("lang", "id", "phrase").distinct()
                        .groupBy("lang", "phrase").agg(F.count(F.lit(1)).alias("texts")).where(enough))
         if frequent.isEmpty():
+            stored.unpersist()
             return found
         if words > 1:
             found = found.unionByName(frequent.withColumn("words", F.lit(words)))
-        kept = places.join(frequent.select("lang", "phrase"), ["lang", "phrase"], "left_semi")
+        kept = places.join(F.broadcast(frequent.select("lang", "phrase")), ["lang", "phrase"], "left_semi")
         added = F.substring_index(F.lead("phrase").over(following), " ", -1)
-        places = pin(kept.withColumns({"next_place": F.lead("place").over(following), "added": added})
-                     .where("next_place = place + 1").select("lang", "id", "place", F.concat_ws(" ", "phrase", "added").alias("phrase")))
+        places = (kept.withColumns({"next_place": F.lead("place").over(following), "added": added})
+                  .where("next_place = place + 1").select("lang", "id", "place", F.concat_ws(" ", "phrase", "added").alias("phrase"))
+                  .persist(StorageLevel.DISK_ONLY))
+        places.count()
+        stored.unpersist()
+        stored = places
         words += 1

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from qalam.operators.bursts import keyword_bursts
+from qalam.operators import phrases
 from qalam.operators.phrases import frequent_sequences
 from qalam.operators.spelling import likely_misspelt
 from qalam.plans import keywords
@@ -120,3 +121,15 @@ def test_no_keywords(spark, scratch):
     base = write_caption_pairs(spark, scratch / "no-keywords", [(1, "the", ""), (2, None, None)])
     for analysis in (keywords.frequent_phrases, keywords.misspelt_keywords, keywords.keyword_bursts):
         assert analysis(spark, base).where(F.lit(True)).count() == 0
+
+
+def test_phrase_search_keeps_texts_in_place(spark, monkeypatch):
+    kept, pin = [], phrases.pin
+    monkeypatch.setattr(phrases, "pin", lambda df: kept.append(df) or pin(df))
+    texts = [("en", i, ["red", "old", "car"]) for i in range(12)]
+    found = frequent_sequences(spark.createDataFrame(texts, "lang string, id long, words array<string>"))
+    assert sorted(row["phrase"] for row in found.collect()) == ["old car", "red old", "red old car"]
+    assert not any("id" in df.columns for df in kept)
+    for df in kept:  # texts are shuffled once, when they are stored, and then only counts are
+        steps = df._jdf.queryExecution().executedPlan().toString().partition("InMemoryTableScan")[0]
+        assert not any("id#" in line for line in steps.splitlines() if "Exchange hashpartitioning" in line)
