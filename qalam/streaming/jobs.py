@@ -212,9 +212,15 @@ QUARANTINE = StructType([StructField("file_id", LongType()), StructField("line_n
                          StructField("text", StringType()), StructField("reason", StringType())])
 
 
-def export_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Lines of CSV export files landing in ``folder``; each file is read once, whole, in one batch."""
-    reader = spark.readStream.option("lineSep", "\n").option("maxFilesPerTrigger", max_files_per_trigger)
+def export_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1,
+                       max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Lines of CSV export files landing in ``folder``; each file is read once, whole, in one batch.
+
+    ``max_bytes_per_trigger`` limits a batch by size instead of by files, so that many small
+    files that have landed together don't take a batch each.
+    """
+    limit = ("maxBytesPerTrigger", max_bytes_per_trigger) if max_bytes_per_trigger else ("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.option("lineSep", "\n").option(*limit)
     return reader.text(folder).select("value", "_metadata")
 
 

@@ -203,3 +203,12 @@ def test_export_files_with_the_same_name(spark, run, files):
     found = process_exports(spark, run, files)
     assert sorted(pair for _, pair in found) == [1, 1, 2, 2, 3, 3] and len(set(found)) == 6
     assert spark.read.parquet(f"{run}/bad").count() == 2
+
+
+def test_many_small_export_files_share_a_batch(spark, run):
+    for file in range(12):
+        land_export(run, f"file_id={file}/part.txt", [file])
+    stream = jobs.export_file_stream(spark, f"{run}/landing/*", max_bytes_per_trigger=1_000_000)
+    jobs.start_export_files(stream, f"{run}/records", f"{run}/bad", f"{run}/ck").awaitTermination()
+    assert jobs.read_export_records(spark, f"{run}/records").count() == 12
+    assert len([name for name in os.listdir(f"{run}/records") if name.startswith("batch=")]) == 1
