@@ -9,6 +9,7 @@ import pytest
 
 from qalam.operators import translation as operator
 from qalam.plans import translation
+from qalam.session import pin
 from tests.helpers import write_caption_pairs
 
 
@@ -66,6 +67,15 @@ def test_rounds_leave_the_blocks_where_they_are(spark):
     assert to_blocks[1] and "Exchange" not in to_blocks[0]
 
 
+def test_only_sums_are_kept_between_rounds(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(operator, "pin", lambda df: kept.append(df.columns) or pin(df))
+    texts = spark.createDataFrame([(1, [1, 2], [3]), (2, [2], [3, 4])], "pair_id long, en array<long>, ar array<long>")
+    operator.TranslationModel(texts, rounds=2)
+    assert sum("credit" in columns for columns in kept) == 2
+    assert not any({"block", "credit"} <= set(columns) for columns in kept)
+
+
 def test_no_pairs_to_learn_from(spark, scratch):
     base = write_caption_pairs(spark, scratch / "untranslated", [(1, "a dog", None), (2, "the", "كلب")])
     assert translation.translation_fit(spark, base).count() == 0
