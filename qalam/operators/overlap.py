@@ -26,9 +26,11 @@ def bleu(texts: DataFrame, topic: str, groups: list[str], longest: int = 4) -> D
 
     Everything is counted per topic before the two sides meet: references as the most
     occurrences of a sequence in one of them, candidates as how many have it equally often. So a
-    topic that holds much of the table joins a row per sequence, not one per text.
+    topic that holds much of the table joins a row per sequence, not one per text. Sequences
+    travel as their length and a 64-bit hash, far shorter than their words.
     """
-    counts = (texts.select("id", topic, *groups, "is_reference", F.explode(word_sequences("words", longest)).alias("run"))
+    runs = F.transform(word_sequences("words", longest), lambda run: F.struct(run["n"].alias("n"), F.xxhash64(run["text"]).alias("id")))
+    counts = (texts.select("id", topic, *groups, "is_reference", F.explode(runs).alias("run"))
               .groupBy("id", topic, *groups, "is_reference", "run").agg(F.count(F.lit(1)).alias("times")))
     most = counts.where("is_reference").groupBy(topic, "run").agg(F.max("times").alias("most"))
     alike = (counts.where("not is_reference").groupBy(topic, *groups, "run", "times")

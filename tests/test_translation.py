@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 
 from qalam.operators import translation as operator
+from qalam.operators.overlap import bleu
 from qalam.plans import translation
 from qalam.session import pin
 from tests.helpers import write_caption_pairs
@@ -96,3 +97,11 @@ def test_bleu_by_hand(spark, scratch):
     # the closest reference of one word has three
     assert list(edited)[2:7] == [1, 1.0, None, None, None]
     assert edited["brevity_penalty"] == pytest.approx(math.exp(1 - 3)) and edited["bleu"] == 0.0
+
+
+def test_bleu_sends_no_word_sequences(spark):
+    texts = spark.createDataFrame([(1, 1, "x", ["a", "b"], True), (2, 1, "x", ["a", "b"], False)],
+                                  "id long, topic long, kind string, words array<string>, is_reference boolean")
+    found = bleu(texts, "topic", ["kind"])
+    assert found.first()["precision_2"] == 1.0
+    assert "xxhash64" in found._jdf.queryExecution().optimizedPlan().toString()
