@@ -12,6 +12,7 @@ from qalam.operators.tfidf import (
     dense_vectors,
     doc_counts,
     document_weights,
+    drop_low_weights,
     lower_terms,
     matrix_mean,
     shared_terms,
@@ -122,6 +123,6 @@ def vocabulary_index(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def caption_top_terms(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     """Automatic tags: the k highest-weighted document_tfidf terms of every complete caption."""
-    weights = document_weights(complete(spark, base_dir))
+    weights = drop_low_weights(document_weights(complete(spark, base_dir)), k)
     top = top_k(weights, ["pair_id", "lang"], [F.col("weight").desc(), F.col("term").asc()], k)
     return top.select("pair_id", "lang", "rank", "term", "weight")

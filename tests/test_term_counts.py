@@ -6,9 +6,12 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from qalam.operators.tfidf import caption_terms
+from qalam.operators.ordering import top_k
+from qalam.operators.tfidf import caption_terms, document_weights, drop_low_weights
 from qalam.plans import keywords, tfidf
+from qalam.plans.base import complete
 from tests.helpers import most_rows, write_caption_pairs
 
 
@@ -35,6 +38,18 @@ def test_document_weights_sort_no_terms(spark, base):
     assert sorts and all("revision" in columns for columns in sorts)  # only the choice of the latest revision
 
 
+def test_top_terms_rank_few_terms(spark, base):
+    weights = document_weights(complete(spark, base))
+    few = drop_low_weights(weights, 3)
+    assert few.count() < weights.count() / 2
+
+    def top(rows):
+        return sorted((r["pair_id"], r["lang"], r["rank"], r["term"]) for r in
+                      top_k(rows, ["pair_id", "lang"], [F.round("weight", 9).desc(), "term"], 3).collect())
+
+    assert top(few) == top(weights)
+
+
 def test_repeated_terms_are_counted(spark):
     docs = spark.createDataFrame([(1, "Dog dog cat, dog", ""), (2, "cat", None)], "pair_id long, caption_en string, caption_ar string")
     assert sorted(map(tuple, caption_terms(docs).collect())) == [(1, "en", "cat", 1), (1, "en", "dog", 3), (2, "en", "cat", 1)]
