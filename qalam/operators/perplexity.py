@@ -22,12 +22,15 @@ def perplexities(texts: DataFrame, doc: str = "pair_id") -> DataFrame:
     occurrences, so two tables of totals suffice. Those of single words are joined to the
     distinct pairs of words first. A text's own counts are complete before its pairs of words are
     shuffled to meet these totals, so only numbers go back to the text.
+
+    Hardly any two texts share most of their pairs of words, so a task would need a hash table of
+    all of them to count each text's own. Two sorts count them instead, and the pairs then pass by
+    the totals unsorted.
     """
     mark = F.array(F.lit(MARK))
     steps = F.arrays_zip(F.concat(mark, "words").alias("before"), F.concat("words", mark).alias("word"))
-    own = (texts.where(F.size("words") > 0).select("lang", doc, F.inline(steps).alias("before", "word"))
-           .groupBy("lang", doc, "before", "word").agg(F.count(F.lit(1)).alias("own")))
-    pairs = pin(own.groupBy("lang", "before", "word").agg(F.sum("own").alias("times")))
+    steps = texts.where(F.size("words") > 0).select("lang", doc, F.inline(steps).alias("before", "word"))
+    pairs = pin(steps.groupBy("lang", "before", "word").agg(F.count(F.lit(1)).alias("times")))
     single = pairs.groupBy("lang", "word").agg(F.sum("times").alias("word_times"))
     corpus = single.groupBy("lang").agg(F.sum("word_times").alias("all_words"), F.count(F.lit(1)).alias("distinct_words"))
     known = (pairs.join(single, ["lang", "word"])
@@ -35,11 +38,18 @@ def perplexities(texts: DataFrame, doc: str = "pair_id") -> DataFrame:
                    ["lang", "before"])
              .join(F.broadcast(corpus), "lang"))  # a row per language
 
-    def own_total(*columns: str):
-        return F.sum("own").over(Window.partitionBy("lang", doc, *columns))
-
-    own = own.withColumns({"length": own_total(), "own_before": own_total("before"), "own_word": own_total("word")})
-    counted = own.join(known, ["lang", "before", "word"]).withColumns({
+    def of_text(*columns: str):
+        return Window.partitionBy("lang", doc, *columns)
+
+    # the orders let four windows share two sorts
+    times, whole = F.count(F.lit(1)), (Window.unboundedPreceding, Window.unboundedFollowing)
+    following_words = of_text("before").orderBy("word")
+    own = steps.withColumns({
+        "length": times.over(of_text().orderBy("word").rowsBetween(*whole)), "own_word": times.over(of_text("word")),
+        "own_before": times.over(following_words.rowsBetween(*whole)), "own": times.over(of_text("before", "word")),
+        "last": F.lag("word").over(following_words)})
+    own = own.where("last is null or last <> word").drop("last")  # each pair of words once
+    counted = own.join(known.hint("shuffle_hash"), ["lang", "before", "word"]).withColumns({
         "others_before": F.col("before_times") - F.col("own_before"), "others_word": F.col("word_times") - F.col("own_word")})
     share = (F.col("others_word") + 1) / (F.col("all_words") - F.col("length") + F.col("distinct_words"))
     following = F.try_divide(F.col("times") - F.col("own"), F.col("others_before"))
