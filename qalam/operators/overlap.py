translation_bleu: count word sequences inside each caption

Symptom: Tasks held up to 589 MB to count the word sequences of their captions, which spills to disk once a partition outgrows memory.
Evidence: Over 558,141 caption rows three hash tables in a row held nearly every sequence, as captions share few; those of the candidates were then shuffled twice and sorted for the join.
Fix: Each caption's sequences are hashed, sorted and counted inside its own row, and candidates go straight to the join, where a sequence meets one row of its image's references at most.
Effect: at 1 GB of input CPU 2094 -> 1386 s, shuffle 8.07 -> 6.08 GB, spill 7.97 -> 1.20 GB, read 0.49 -> 0.49 GB, longest task 59 -> 43 s, peak JVM execution memory of a task 2966 -> 1258 MB; at 6 GB of input CPU 10809 -> 6475 s, shuffle 48.81 -> 36.84 GB, spill 44.24 -> 0.12 GB, read 2.92 -> 2.92 GB, longest task 56 -> 39 s, peak JVM execution memory of a task 2726 -> 940 MB; with hot keys, at 1 GB of input CPU 1982 -> 1349 s, shuffle 7.62 -> 5.85 GB, spill 7.21 -> 0.12 GB, read 0.48 -> 0.48 GB, longest task 48 -> 43 s, peak JVM execution memory of a task 3272 -> 956 MB.

@@ -5,16 +5,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from qalam.operators.evaluate import evaluate_once
+
 
 def word_sequences(words: str, longest: int) -> Column:
-    """All runs of 1 to ``longest`` words as (n, text), repeats included."""
+    """For each n from 1 to ``longest`` all runs of n words as (n, texts), repeats included."""
 
     def runs(n: int) -> Column:
         last = F.size(words) - (n - 1)
         starts = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda at: F.struct(F.lit(n).alias("n"), F.array_join(F.slice(words, at, n), " ").alias("text")))
+        return F.transform(starts, lambda at: F.array_join(F.slice(words, at, n), " "))
+
+    return F.array(*(F.struct(F.lit(n).alias("n"), runs(n).alias("texts")) for n in range(1, longest + 1)))
+
 
-    return F.concat(*(runs(n) for n in range(1, longest + 1)))
+def count_sequences(texts: DataFrame, keep: list[str], longest: int) -> DataFrame:
+    """(<keep>, n, sequence, times): the distinct runs of 1 to ``longest`` ``words`` of each row, as 64-bit hashes.
+
+    They are sorted and counted inside the row. A hash aggregate would hold the sequences of all
+    texts of a task at once, hardly any of which are equal.
+    """
+    keep = [*keep, "n"]
+    sequences = texts.select(*keep[:-1], F.inline(word_sequences("words", longest)))
+    hashed = evaluate_once(sequences, keep, _all=F.sort_array(F.transform("texts", lambda text: F.xxhash64(text))))
+    first = F.filter(F.sequence(F.lit(0), F.size("_all") - 1),
+                     lambda at: (at == 0) | (F.get("_all", at) != F.get("_all", F.greatest(at - 1, F.lit(0)))))
+    starts = evaluate_once(hashed.where(F.size("_all") > 0), [*keep, "_all"], _starts=first)
+    return starts.select(*keep, "_all", "_starts", F.posexplode("_starts").alias("_at", "_start")).select(
+        *keep, F.get("_all", F.col("_start")).alias("sequence"),
+        (F.coalesce(F.get("_starts", F.col("_at") + 1), F.size("_all")) - F.col("_start")).alias("times"))
 
 
 def bleu(texts: DataFrame, topic: str, groups: list[str], longest: int = 4) -> DataFrame:
@@ -24,20 +43,15 @@ def bleu(texts: DataFrame, topic: str, groups: list[str], longest: int = 4) -> D
     word) and ``is_reference``. Candidates are compared with all references of their topic, and
     those of a topic without references are left out.
 
-    Everything is counted per topic before the two sides meet: references as the most
-    occurrences of a sequence in one of them, candidates as how many have it equally often. So a
-    topic that holds much of the table joins a row per sequence, not one per text. Sequences
-    travel as their length and a 64-bit hash, far shorter than their words.
+    References are reduced to the most occurrences of a sequence in one of them. So a sequence of
+    a candidate meets one row at most, however many texts its topic has. Sequences travel as their
+    length and a 64-bit hash, far shorter than their words.
     """
-    runs = F.transform(word_sequences("words", longest), lambda run: F.struct(run["n"].alias("n"), F.xxhash64(run["text"]).alias("id")))
-    counts = (texts.select("id", topic, *groups, "is_reference", F.explode(runs).alias("run"))
-              .groupBy("id", topic, *groups, "is_reference", "run").agg(F.count(F.lit(1)).alias("times")))
-    most = counts.where("is_reference").groupBy(topic, "run").agg(F.max("times").alias("most"))
-    alike = (counts.where("not is_reference").groupBy(topic, *groups, "run", "times")
-             .agg(F.count(F.lit(1)).alias("texts")))
-    matched = alike.join(most, [topic, "run"]).groupBy(*groups).agg(*(
-        F.sum(F.when(F.col("run.n") == n, F.least("times", "most") * F.col("texts"))).alias(f"matched_{n}")
-        for n in range(1, longest + 1)))
+    most = (count_sequences(texts.where("is_reference"), [topic], longest)
+            .groupBy(topic, "n", "sequence").agg(F.max("times").alias("most")))
+    matched = (count_sequences(texts.where("not is_reference"), [topic, *groups], longest)
+               .join(most, [topic, "n", "sequence"]).groupBy(*groups).agg(*(
+                   F.sum(F.when(F.col("n") == n, F.least("times", "most"))).alias(f"matched_{n}") for n in range(1, longest + 1))))
 
     lengths = texts.select(topic, *groups, "is_reference", F.size("words").alias("length"))
     known = lengths.where("is_reference").groupBy(topic).agg(F.collect_set("length").alias("lengths"))
