frequent_phrases: read the stored texts and places less often

Symptom: The search stored all texts a second time and read them three times before it had its first pairs of words, and read each later table of places once more than it needed.
Evidence: Over 558,141 caption rows the query plans list 72 scans of stored tables and 57 windows, where a stored table's own plan shows again under each reader; joining and sorting the places of single words was the longest stage.
Fix: One pass counts both the texts and their distinct words, pairs of words are read off the texts without a sort, and the places are stored by the check for an empty table instead of a full count.
Effect: at 1 GB of input CPU 2623 -> 2247 s, shuffle 4.87 -> 4.85 GB, spill 0.00 -> 0.00 GB, read 13.33 -> 8.25 GB, longest task 27 -> 30 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 13962 -> 11545 s, shuffle 25.97 -> 26.01 GB, spill 0.00 -> 0.00 GB, read 79.94 -> 49.48 GB, longest task 52 -> 40 s, peak JVM execution memory of a task 1311 -> 1311 MB; with hot keys, at 1 GB of input CPU 2397 -> 2124 s, shuffle 4.87 -> 4.85 GB, spill 0.00 -> 0.00 GB, read 13.33 -> 8.25 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -3,7 +3,8 @@
 A phrase can only be frequent if the two phrases one word shorter inside it are. So the search
 goes by length: it keeps the places where frequent phrases of n words begin, and a phrase of
 n + 1 words is counted only where two such places follow each other. Few places are left after
-the first steps, and the search ends with the longest frequent phrase.
+the first steps, and the search ends with the longest frequent phrase. Pairs of words are read off
+the texts themselves, so the places of single words are never stored.
 
 The places of a text stay together on one executor's disk through all steps. Only counts of
 phrases travel, and the frequent phrases, whose number the needed share of texts limits.
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 from qalam.session import pin
 
 
-def _needed(texts: DataFrame, least: int, share: float) -> Column:
-    """Whether ``texts`` of them are enough for the row's language."""
-    sizes = texts.groupBy("lang").agg(F.greatest(F.lit(least), F.ceil(F.count(F.lit(1)) * share)).alias("needed"))
+def _needed(sizes: DataFrame, least: int, share: float) -> Column:
+    """Whether ``texts`` of them are enough for the row's language, which has as many as ``sizes`` tells."""
+    sizes = sizes.select("lang", F.greatest(F.lit(least), F.ceil(F.col("texts") * share)).alias("needed"))
     enough = F.lit(False)
     for row in sizes.collect():  # a row per language
         enough = enough | ((F.col("lang") == row["lang"]) & (F.col("texts") >= row["needed"]))
@@ -30,33 +31,41 @@ def _needed(texts: DataFrame, least: int, share: float) -> Column:
 def frequent_sequences(texts: DataFrame, least: int = 10, share: float = 0.001) -> DataFrame:
     """(lang, phrase, words, texts): all frequent sequences of two or more words.
 
-    ``texts`` has a unique ``id`` per ``lang`` and ``words``, an array with at least one word. A
-    sequence counts once for each text, and must be in ``least`` texts and in the given share of
-    the language's texts. ``phrase`` is its words joined by single spaces.
+    ``texts`` has a unique ``id`` per ``lang`` and ``words``, an array with at least one word. It is
+    read twice, so it should be stored. A sequence counts once for each text, and must be in
+    ``least`` texts and in the given share of the language's texts. ``phrase`` is its words joined
+    by single spaces.
     """
     found = texts.sparkSession.createDataFrame([], "lang string, phrase string, texts long, words int")
+    # the NULL beside each text's distinct words counts the texts
+    held = texts.select("lang", F.explode(F.array_union("words", F.array(F.lit(None).cast("string")))).alias("word"))
+    counts = pin(held.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("texts")))
+    enough = _needed(counts.where("word is null"), least, share)
+    common = counts.where(enough).select("lang", "word")
+
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = (texts.select("lang", "id", "words").repartition(partitions, "lang", "id")
+             .select("lang", "id", "words", F.posexplode("words").alias("place", "word"))
+             .select("lang", "id", "place", "word", F.get("words", F.col("place") + 1).alias("next_word")))
+    for column in ("word", "next_word"):
+        pairs = pairs.join(F.broadcast(common.withColumnRenamed("word", column)), ["lang", column], "left_semi")
     # unlike a checkpoint, a persisted table is known to be partitioned by text, so no step shuffles it again
-    texts = texts.select("lang", "id", "words").repartition(partitions, "lang", "id").persist(StorageLevel.DISK_ONLY)
-    enough = _needed(texts, least, share)
-    places = texts.select("lang", "id", F.posexplode("words").alias("place", "phrase"))
-    stored = texts
+    places = pairs.select("lang", "id", "place", F.concat_ws(" ", "word", "next_word").alias("phrase")).persist(StorageLevel.DISK_ONLY)
     following = Window.partitionBy("lang", "id").orderBy("place")
-    words = 1
-    while True:
+    words, shorter = 2, None
+    while not places.isEmpty():  # also stores them, so that the next plan knows how they are partitioned
         frequent = pin(places.select("lang", "id", "phrase").distinct()
                        .groupBy("lang", "phrase").agg(F.count(F.lit(1)).alias("texts")).where(enough))
-        if frequent.isEmpty():
-            stored.unpersist()
-            return found
-        if words > 1:
-            found = found.unionByName(frequent.withColumn("words", F.lit(words)))
+        if shorter is not None:
+            shorter.unpersist()
+        found = found.unionByName(frequent.withColumn("words", F.lit(words)))
         kept = places.join(F.broadcast(frequent.select("lang", "phrase")), ["lang", "phrase"], "left_semi")
         added = F.substring_index(F.lead("phrase").over(following), " ", -1)
+        words, shorter = words + 1, places
         places = (kept.withColumns({"next_place": F.lead("place").over(following), "added": added})
                   .where("next_place = place + 1").select("lang", "id", "place", F.concat_ws(" ", "phrase", "added").alias("phrase"))
                   .persist(StorageLevel.DISK_ONLY))
-        places.count()
-        stored.unpersist()
-        stored = places
-        words += 1
+    for table in (shorter, places):
+        if table is not None:
+            table.unpersist()
+    return found

@@ -133,3 +133,23 @@ def test_phrase_search_keeps_texts_in_place(spark, monkeypatch):
     for df in kept:  # texts are shuffled once, when they are stored, and then only counts are
         steps = df._jdf.queryExecution().executedPlan().toString().partition("InMemoryTableScan")[0]
         assert not any("id#" in line for line in steps.splitlines() if "Exchange hashpartitioning" in line)
+
+
+def test_each_step_of_the_phrase_search_reads_one_stored_table(spark, monkeypatch):
+    kept, pin = [], phrases.pin
+    monkeypatch.setattr(phrases, "pin", lambda df: kept.append(df._jdf.queryExecution().executedPlan().toString()) or pin(df))
+    texts = [("en", i, ["red", "old", "car"]) for i in range(12)]
+    frequent_sequences(spark.createDataFrame(texts, "lang string, id long, words array<string>"))
+    words, pairs, *longer = kept
+    assert "InMemoryTableScan" not in words
+    assert pairs.count("InMemoryTableScan") == 1 and "Window" not in pairs
+    assert longer
+
+
+def test_phrases_of_odd_texts(spark):
+    # a repeated phrase counts once for each text, a missing word parts its neighbours, one word is no phrase
+    texts = [("en", i, ["a", "b", "a", "b"]) for i in range(10)] + [("en", 10 + i, ["a", None, "b"]) for i in range(10)]
+    texts += [("ar", None, ["a", "b"]), ("ar", 1, ["b"])] + [(None, i, ["a", "b"]) for i in range(10)]
+    found = frequent_sequences(spark.createDataFrame(texts, "lang string, id long, words array<string>"))
+    assert {(row["lang"], row["phrase"], row["texts"]) for row in found.collect()} == {
+        ("en", "a b", 10), ("en", "b a", 10), ("en", "a b a", 10), ("en", "b a b", 10), ("en", "a b a b", 10)}
